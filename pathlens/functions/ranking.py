@@ -2,12 +2,12 @@
 cannot land in a single task.
 
 A plain ``rank().over(partitionBy(group).orderBy(time))`` sorts every row of a
-group in one task. Here the rank is ``1 + rows of the group with an earlier
-time``, counted in two levels: rows are first tallied per (group, time), which
-collapses copies map-side; the tally is then bucketed by minute, prefix sums run
-over the minutes of a group and over the times inside a (group, minute), and the
-rank joins back on (group, time). Each window therefore sees at most the
-minutes of one group, or the distinct times of one minute.
+group in one task. Here rows are partitioned by (group, minute of the time)
+instead, and ranked inside each minute. A small side table counts the rows of
+each (group, minute) (partially aggregated before its shuffle) and sums, per
+group, the rows of all earlier minutes; adding that offset to the rank inside
+the minute gives the rank in the group. The hits are shuffled once, and the
+offset table joins them on the same keys, so only the offsets move again.
 """
 
 from __future__ import annotations
@@ -18,46 +18,31 @@ from pyspark.sql import functions as F
 from pathlens.functions.columns import epoch_micros
 
 _MINUTE_MICROS = 60_000_000
+# Minute index given to NULL times: below every real minute, as RANK() puts
+# NULL times first.
+_NULL_MINUTE = -(2**62)
 
 
 def rank_by_time(df: DataFrame, group: str, time: str, out: str) -> DataFrame:
     """Append ``out``: the SQL ``RANK()`` of each row by ``time`` within ``group``.
 
     Ties share a rank and leave a gap; rows with a NULL ``group`` rank together
-    as one group, and NULL times sort first, as ``RANK()`` does.
+    as one group, and NULL times sort first.
     """
-    tally = (
-        df.groupBy(group, time)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn("_minute", F.floor(epoch_micros(time) / F.lit(_MINUTE_MICROS)))
+    keyed = df.select(
+        "*",
+        F.coalesce(F.col(group), F.lit("")).alias("_rk_g"),
+        F.col(group).isNull().alias("_rk_gnull"),
+        F.coalesce(F.floor(epoch_micros(time) / F.lit(_MINUTE_MICROS)), F.lit(_NULL_MINUTE)).alias("_rk_minute"),
     )
-    minutes = tally.groupBy(group, "_minute").agg(F.sum("_rows").alias("_minute_rows"))
-    before_minute = Window.partitionBy(group).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = minutes.select(
-        group,
-        "_minute",
-        F.coalesce(F.sum("_minute_rows").over(before_minute), F.lit(0)).alias("_before_minute"),
+    keys = ["_rk_g", "_rk_gnull", "_rk_minute"]
+    in_minute = Window.partitionBy(*keys).orderBy(F.col(time).asc_nulls_first())
+    ranked = keyed.withColumn("_rk_local", F.rank().over(in_minute))
+    earlier = Window.partitionBy("_rk_g", "_rk_gnull").orderBy("_rk_minute").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        keyed.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rk_rows"))
+        .select(*keys, F.coalesce(F.sum("_rk_rows").over(earlier), F.lit(0)).alias("_rk_before"))
     )
-    before_time = Window.partitionBy(group, "_minute").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    tally = tally.select(
-        group,
-        "_minute",
-        time,
-        F.coalesce(F.sum("_rows").over(before_time), F.lit(0)).alias("_before_time"),
-    )
-    t, m = tally.alias("_t"), minutes.alias("_m")
-    ranks = t.join(
-        m,
-        F.col(f"_t.{group}").eqNullSafe(F.col(f"_m.{group}")) & F.col("_t._minute").eqNullSafe(F.col("_m._minute")),
-        "inner",
-    ).select(
-        F.col(f"_t.{group}").alias("_rk_group"),
-        F.col(f"_t.{time}").alias("_rk_time"),
-        (F.lit(1) + F.col("_m._before_minute") + F.col("_t._before_time")).cast("int").alias(out),
-    )
-    joined = df.join(
-        ranks,
-        F.col(group).eqNullSafe(F.col("_rk_group")) & F.col(time).eqNullSafe(F.col("_rk_time")),
-        "left",
-    )
-    return joined.drop("_rk_group", "_rk_time")
+    joined = ranked.join(offsets, keys, "inner")
+    return joined.withColumn(out, (F.col("_rk_local") + F.col("_rk_before")).cast("int")).drop(*keys, "_rk_local", "_rk_before")

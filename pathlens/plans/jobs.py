@@ -6,10 +6,13 @@ DataFrame. Jobs whose result is a named table or view publish it as well.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pathlens.operators import abandonment, cohort, funnel, paths, summary
+from pathlens.operators import abandonment, cohort, funnel, paths, quality, summary
 from pathlens.plans.publish import publish_view, write_table
-from pathlens.sources.readers import load_inputs
+from pathlens.sources import ingest
+from pathlens.sources.readers import load_inputs, union_hits
+from pathlens.sources.schemas import HIT_COLUMNS
 from pathlens.spec import DEFAULT_SPEC
 
 
@@ -107,3 +110,83 @@ def abandoned_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def exit_step_of_abandoned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = cohort.cohort_hits(load_inputs(spark, data_dir), with_rank=False)
     return abandonment.exit_step_of_abandoned_visits(hits)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.source_audit(load_inputs(spark, data_dir))
+
+
+def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.stage_audit(cohort.enriched_hits(load_inputs(spark, data_dir), with_rank=False))
+
+
+def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.date_coverage(cohort.period_hits(load_inputs(spark, data_dir).hit_parts))
+
+
+def clients_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.clients_missing_profile(cohort.enriched_hits(load_inputs(spark, data_dir), with_rank=False))
+
+
+def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dimension_key_audit(load_inputs(spark, data_dir))
+
+
+def duplicate_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_hit_report(load_inputs(spark, data_dir))
+
+
+def unknown_step_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_step_labels(load_inputs(spark, data_dir))
+
+
+def orphan_hit_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_hit_clients(load_inputs(spark, data_dir))
+
+
+def visit_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.visit_integrity_audit(load_inputs(spark, data_dir))
+
+
+def daily_hit_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.daily_hit_volume(load_inputs(spark, data_dir))
+
+
+def hourly_step_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.hourly_step_volume(cohort.cohort_hits(load_inputs(spark, data_dir), with_rank=False))
+
+
+def top_clients_by_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.top_clients_by_hits(load_inputs(spark, data_dir))
+
+
+def client_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the client dimension and the ids of conflicting clients as tables."""
+    dim = write_table(quality.client_dimension(load_inputs(spark, data_dir)), "client_dimension")
+    write_table(
+        dim.where(F.col("split_conflict") | F.col("profile_conflict")).select("client_id", "split_conflict", "profile_conflict"),
+        "client_dimension_conflicts",
+    )
+    return dim
+
+
+def tied_hit_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.tied_hit_visits(cohort.cohort_hits(load_inputs(spark, data_dir), with_rank=False))
+
+
+def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.daily_volume_anomalies(load_inputs(spark, data_dir))
+
+
+def ingest_hit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the tagged hit log as the table ``hit_log``, partitioned by ``hit_date``."""
+    return write_table(ingest.tagged_hit_log(load_inputs(spark, data_dir)), "hit_log", partition_by=("hit_date",)).select(
+        *HIT_COLUMNS, "hit_date", "source_part"
+    )
+
+
+def hit_quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes ``validated_hits`` and ``quarantined_hits``; returns the quarantined rows."""
+    reasoned = ingest.with_reason(union_hits(load_inputs(spark, data_dir).hit_parts))
+    write_table(ingest.clean_hits(reasoned), "validated_hits")
+    return write_table(ingest.quarantined_hits(reasoned), "quarantined_hits").select(*HIT_COLUMNS, "reason")

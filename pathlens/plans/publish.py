@@ -15,13 +15,21 @@ def drop_view(spark: SparkSession, name: str) -> bool:
     return spark.catalog.dropTempView(name)
 
 
-def write_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as the catalog table ``name``, replacing it on rerun.
+def table_location(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
-    Returns a scan of the written table, so callers read what was stored.
+
+def write_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), location: str | None = None) -> DataFrame:
+    """Write ``df`` as the Parquet table ``name``, replacing it on rerun.
+
+    The table keeps a fixed location (by default ``<warehouse>/<name>``), so a
+    rerun from a new session replaces the earlier result instead of failing on
+    the existing folder or adding a second copy. Returns a scan of the written
+    table, so callers read what was stored.
     """
+    spark = df.sparkSession
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    writer.option("path", location or table_location(spark, name)).saveAsTable(name)
+    return spark.table(name)
