@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlens.operators import abandonment, cohort, funnel, paths, quality, summary
+from pathlens.operators import abandonment, cohort, funnel, moves, paths, quality, summary
 from pathlens.plans.publish import publish_view, write_table
 from pathlens.sources import ingest
 from pathlens.sources.readers import load_inputs, union_hits
@@ -190,3 +190,35 @@ def hit_quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     reasoned = ingest.with_reason(union_hits(load_inputs(spark, data_dir).hit_parts))
     write_table(ingest.clean_hits(reasoned), "validated_hits")
     return write_table(ingest.quarantined_hits(reasoned), "quarantined_hits").select(*HIT_COLUMNS, "reason")
+
+
+def step_time_on_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.step_time_on_path(_prefixes(spark, data_dir))
+
+
+def completion_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.completion_time_percentiles(_prefixes(spark, data_dir))
+
+
+def approx_completion_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.approx_completion_time_quantiles(_prefixes(spark, data_dir))
+
+
+def _cohort(spark: SparkSession, data_dir: str, with_rank: bool = False) -> DataFrame:
+    return cohort.cohort_hits(load_inputs(spark, data_dir), with_rank=with_rank)
+
+
+def step_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return moves.step_transition_counts(_cohort(spark, data_dir))
+
+
+def page_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return moves.page_dwell_times(_cohort(spark, data_dir))
+
+
+def backward_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return moves.backward_steps(_cohort(spark, data_dir))
+
+
+def step_absorption_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return moves.step_absorption_probability(_cohort(spark, data_dir))
