@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlens.operators import abandonment, cohort, funnel, moves, paths, quality, summary
+from pathlens.operators import abandonment, cohort, experiment, funnel, moves, paths, quality, summary
 from pathlens.plans.publish import publish_view, write_table
 from pathlens.sources import ingest
 from pathlens.sources.readers import load_inputs, union_hits
@@ -222,3 +222,40 @@ def backward_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_absorption_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.step_absorption_probability(_cohort(spark, data_dir))
+
+
+def completion_rate_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.completion_rate_test(funnel.period_funnel(_flags(spark, data_dir)))
+
+
+def cumulative_daily_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.cumulative_daily_test(funnel.daily_funnel(_flags(spark, data_dir)))
+
+
+def weekly_completion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.weekly_completion_trend(funnel.daily_funnel(_flags(spark, data_dir)))
+
+
+def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.sample_ratio_check(_cohort(spark, data_dir))
+
+
+def arm_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.arm_balance_check(_cohort(spark, data_dir))
+
+
+def client_completion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.client_completion_test(_flags(spark, data_dir))
+
+
+def completion_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    hits = _cohort(spark, data_dir)
+    return experiment.completion_by_age_band(hits, funnel.visit_step_flags(funnel.visit_step_counts(hits)))
+
+
+def client_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return write_table(experiment.client_outcomes(_cohort(spark, data_dir, with_rank=True)), "client_outcomes")
+
+
+def visits_per_client_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment.visits_per_client_histogram(_cohort(spark, data_dir))
