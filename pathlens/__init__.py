@@ -5,7 +5,15 @@ built-in expressions, so Catalyst prunes, pushes down and plans the whole
 readout. See the README for the list of analyses.
 """
 
-from pathlens.spec import DEFAULT_SPEC, FunnelSpec
-from pathlens.sources.readers import Inputs, load_inputs
+import sys
+
+from pyspark import cloudpickle
+
+# The few grouped pandas steps ship their functions to Python workers by value,
+# so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+from pathlens.spec import DEFAULT_SPEC, FunnelSpec  # noqa: E402
+from pathlens.sources.readers import Inputs, load_inputs  # noqa: E402
 
 __all__ = ["DEFAULT_SPEC", "FunnelSpec", "Inputs", "load_inputs"]

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlens.operators import abandonment, cohort, experiment, funnel, moves, paths, quality, summary
+from pathlens.operators import abandonment, approximate, cohort, experiment, funnel, moves, paths, quality, summary
 from pathlens.plans.publish import publish_view, write_table
 from pathlens.sources import ingest
 from pathlens.sources.readers import load_inputs, union_hits
@@ -259,3 +259,26 @@ def client_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visits_per_client_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.visits_per_client_histogram(_cohort(spark, data_dir))
+
+
+def approx_daily_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_daily_distinct_visitors(_cohort(spark, data_dir))
+
+
+def approx_heavy_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.heavy_visitors(load_inputs(spark, data_dir))
+
+
+def approx_median_balance_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_median_balance_by_arm(_cohort(spark, data_dir))
+
+
+def funnel_on_client_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+    sampled = approximate.sample_inputs(load_inputs(spark, data_dir), fraction)
+    flags = funnel.visit_step_flags(funnel.visit_step_counts(cohort.cohort_hits(sampled, with_rank=False)))
+    return approximate.scale_funnel(funnel.period_funnel(flags), fraction)
+
+
+def completion_lift_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    status = experiment.client_status(_flags(spark, data_dir)).where(F.col("started"))
+    return approximate.completion_lift_bootstrap(status)
