@@ -8,8 +8,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlens.operators import abandonment, approximate, cohort, experiment, funnel, moves, paths, quality, summary
+from pathlens.operators import (
+    abandonment,
+    approximate,
+    cohort,
+    experiment,
+    funnel,
+    graph,
+    models,
+    moves,
+    paths,
+    quality,
+    sessions,
+    summary,
+)
 from pathlens.plans.publish import publish_view, write_table
+from pathlens.session import checkpoint_dir
 from pathlens.sources import ingest
 from pathlens.sources.readers import load_inputs, union_hits
 from pathlens.sources.schemas import HIT_COLUMNS
@@ -282,3 +296,30 @@ def funnel_on_client_sample(spark: SparkSession, data_dir: str, fraction: float
 def completion_lift_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     status = experiment.client_status(_flags(spark, data_dir)).where(F.col("started"))
     return approximate.completion_lift_bootstrap(status)
+
+
+def inferred_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.inferred_sessions(load_inputs(spark, data_dir))
+
+
+def shared_device_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.shared_device_components(load_inputs(spark, data_dir))
+
+
+def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.client_segments(_cohort(spark, data_dir))
+
+
+def _starter_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    hits = _cohort(spark, data_dir)
+    status = experiment.client_status(funnel.visit_step_flags(funnel.visit_step_counts(hits)))
+    checkpoint_dir(spark)
+    return models.starter_table(hits, status).checkpoint()
+
+
+def completion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.completion_propensity_model(_starter_table(spark, data_dir))
+
+
+def segment_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.segment_uplift_model(_starter_table(spark, data_dir))

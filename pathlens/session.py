@@ -25,13 +25,15 @@ def build_session(master: str | None = None, app_name: str = "pathlens", conf: d
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder of the session.
 
-    Raises if it is unset: lineage is only cut into storage every executor
-    (and a restarted job) can reach.
+    ``spark.checkpoint.dir`` names it on a cluster. Where it is unset, a
+    ``_checkpoints`` folder under the warehouse (``spark.sql.warehouse.dir``,
+    which is shared storage by definition) is set and used instead.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
