@@ -22,12 +22,15 @@ from pathlens.operators import (
     sessions,
     summary,
 )
+from pathlens.plans import readout
 from pathlens.plans.publish import publish_view, write_table
 from pathlens.session import checkpoint_dir
 from pathlens.sources import ingest
-from pathlens.sources.readers import load_inputs, union_hits
+from pathlens.sources.readers import HIT_PARTS, load_inputs, read_hits, table_path, union_hits
 from pathlens.sources.schemas import HIT_COLUMNS
 from pathlens.spec import DEFAULT_SPEC
+from pathlens.streaming import hits as hits_stream
+from pathlens.streaming import incremental, locations
 
 
 def _flags(spark: SparkSession, data_dir: str, normalize_labels: bool = False) -> DataFrame:
@@ -323,3 +326,46 @@ def completion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 def segment_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.segment_uplift_model(_starter_table(spark, data_dir))
+
+
+def experiment_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readout.run_readout(spark, data_dir)
+
+
+def _hit_files(data_dir: str) -> list[tuple[str, int]]:
+    return [(table_path(data_dir, name), i) for i, name in enumerate(HIT_PARTS, start=1)]
+
+
+def incremental_hit_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the second file, then the first, then the first again; each lands once."""
+    store = locations.table_path(spark, "hit_store", data_dir)
+    files = _hit_files(data_dir)
+    return incremental.load_hit_files(spark, store, [files[1], files[0], files[0]])
+
+
+def daily_funnel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applies each hit file as a batch (one of them twice) to the daily funnel table."""
+    inputs = load_inputs(spark, data_dir)
+    store = locations.table_path(spark, "upsert_hit_store", data_dir)
+    table = locations.table_path(spark, "daily_funnel_upsert", data_dir)
+    for path, part in [*_hit_files(data_dir)[::-1], _hit_files(data_dir)[1]]:
+        batch = read_hits(spark, path)
+        incremental.load_hit_batch(spark, store, path.rsplit("/", 1)[-1], part, batch)
+        incremental.upsert_daily_funnel(spark, store, table, batch, inputs.split, inputs.profiles)
+    return incremental.read_daily_funnel(spark, table)
+
+
+def streaming_hit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hits_stream.read_landed_hits(spark, hits_stream.stream_hit_ingest(spark, data_dir))
+
+
+def streaming_period_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = hits_stream.stream_period_funnel(spark, data_dir)
+    return spark.read.schema(
+        "variation string, pg string, sum_sessions bigint, sum_sessions_prior_step bigint, sum_sessions_startpg bigint"
+    ).parquet(out)
+
+
+def streaming_completed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = hits_stream.stream_completed_visits(spark, data_dir)
+    return spark.read.schema("variation string, dte date, confirmed_visits bigint").parquet(out)

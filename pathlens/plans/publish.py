@@ -31,5 +31,7 @@ def write_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), lo
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.option("path", location or table_location(spark, name)).saveAsTable(name)
-    return spark.table(name)
+    qualified = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
+    writer.option("path", location or table_location(spark, name)).saveAsTable(qualified)
+    # The qualified name reads the table even where a view of that name exists.
+    return spark.table(qualified)

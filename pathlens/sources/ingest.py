@@ -32,3 +32,12 @@ def clean_hits(reasoned: DataFrame) -> DataFrame:
 
 def quarantined_hits(reasoned: DataFrame) -> DataFrame:
     return reasoned.where(F.col("reason").isNotNull())
+
+
+# DuckDB statement stating the same result over the two hit files.
+INGEST_HIT_LOG_SQL = """
+SELECT client_id, visitor_id, visit_id, process_step, date_time, CAST(date_time AS DATE) AS hit_date, 1 AS source_part
+FROM web_hits_pt1
+UNION ALL
+SELECT client_id, visitor_id, visit_id, process_step, date_time, CAST(date_time AS DATE), 2 FROM web_hits_pt2
+"""
