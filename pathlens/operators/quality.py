@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathlens.functions.columns import epoch_micros, normalized_label, ratio, seconds_between
-from pathlens.operators.cohort import COHORT_CTES_SQL, in_cohort, with_cohort_ctes
+from pathlens.functions.columns import normalized_label, ratio, seconds_between
+from pathlens.functions.sequence import with_neighbours
+from pathlens.operators.cohort import in_cohort, with_cohort_ctes
 from pathlens.operators.funnel import VISIT_DAY_KEYS
 from pathlens.sources.readers import HIT_PARTS, PROFILE_TABLE, SPLIT_TABLE, Inputs, union_hits
 from pathlens.sources.schemas import HIT_COLUMNS
@@ -147,8 +148,8 @@ def orphan_hit_clients(inputs: Inputs) -> DataFrame:
 def visit_integrity_audit(inputs: Inputs, max_gap_s: float = 1800.0) -> DataFrame:
     """Visits with several clients, visitors or days, rows in both files, or long gaps.
 
-    The largest gap comes from distinct times per visit, ordered inside each
-    visit; copies collapse before the window.
+    The largest gap comes from the distinct times of each visit and their
+    predecessors (minute-bucketed, so a huge visit is no single task).
     """
     hits = union_hits(inputs.hit_parts, tag="_part").where(F.col("visit_id").isNotNull())
     stats = hits.groupBy("visit_id").agg(
@@ -159,10 +160,10 @@ def visit_integrity_audit(inputs: Inputs, max_gap_s: float = 1800.0) -> DataFram
         (F.count_distinct("_part") > 1).alias("in_both_files"),
     )
     times = hits.where(F.col("date_time").isNotNull()).select("visit_id", "date_time").distinct()
-    prev = F.lag("date_time").over(Window.partitionBy("visit_id").orderBy("date_time"))
-    gaps = times.select("visit_id", seconds_between(prev, F.col("date_time")).alias("_gap")).groupBy("visit_id").agg(
-        F.max("_gap").alias("max_gap_s")
-    )
+    linked = with_neighbours(times, ["visit_id"], "date_time", [], previous="prev", following=None)
+    gaps = linked.select("visit_id", seconds_between(F.col("prev.time"), F.col("date_time")).alias("_gap")).groupBy(
+        "visit_id"
+    ).agg(F.max("_gap").alias("max_gap_s"))
     out = stats.join(gaps, "visit_id", "left")
     flagged = (
         (F.col("clients") > 1)
