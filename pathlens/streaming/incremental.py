@@ -9,6 +9,7 @@ redone: it can neither lose nor double rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +30,7 @@ def _log_path(store: str) -> str:
 def loaded_batches(spark: SparkSession, store: str) -> DataFrame:
     try:
         return spark.read.schema("batch string, source_part int, rows bigint").json(_log_path(store))
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], "batch string, source_part int, rows bigint")
 
 
