@@ -56,13 +56,12 @@ def enriched_hits(inputs: Inputs, spec: FunnelSpec = DEFAULT_SPEC, with_rank: bo
     hits = attach_dimensions(period_hits(inputs.hit_parts, spec), inputs.split, inputs.profiles)
     if with_rank:
         hits = rank_by_time(hits, "visit_id", "date_time", "visit_rank")
-    else:
-        hits = hits.withColumn("visit_rank", F.lit(None).cast("int"))
+    rank = F.col("visit_rank") if with_rank else F.lit(None).cast("int").alias("visit_rank")
     return hits.select(
         *KEYS,
         "process_step",
         step_ordinal("process_step", spec.steps).alias("step_nbr"),
-        "visit_rank",
+        rank,
         "date_time",
         F.to_date("date_time").alias("dte"),
         "variation",

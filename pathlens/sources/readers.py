@@ -67,6 +67,9 @@ def union_hits(parts: tuple[DataFrame, ...] | list[DataFrame], tag: str | None =
     tagged = []
     for i, part in enumerate(parts, start=1):
         cols: list[Column | str] = list(HIT_SCHEMA.fieldNames())
+        if tag is None and part.columns == cols:
+            tagged.append(part)
+            continue
         if tag is not None:
             cols.append(F.lit(i).alias(tag))
         tagged.append(part.select(*cols))

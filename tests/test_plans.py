@@ -23,3 +23,14 @@ def test_core_paths_have_no_python(spark, data_root):
 def test_funnel_reads_only_needed_columns(spark, data_root):
     plan = plan_of(jobs.shared_visitors(spark, str(data_root / "sf0.001")))
     assert "ReadSchema: struct<client_id:bigint,visitor_id:string,date_time:timestamp_ntz>" in plan
+
+
+def test_views_publish_twice_and_drop(spark, data_root):
+    from pathlens.plans.publish import drop_view
+
+    d = str(data_root / "sf0.001")
+    first = jobs.cohort_hits(spark, d).count()
+    again = jobs.cohort_hits(spark, d)
+    assert spark.table("cohort_hits").count() == first == again.count()
+    assert drop_view(spark, "cohort_hits")
+    assert not spark.catalog.tableExists("cohort_hits")
