@@ -150,6 +150,18 @@ def daily_completion_rate(daily: DataFrame) -> DataFrame:
 
 
 
+
+def funnel_by_tenure_band(flags: DataFrame, band_years: int = 5) -> DataFrame:
+    """The period funnel per arm and band of whole tenure years (0-4, 5-9, ...).
+
+    Shows whether the redesign helps new and long-standing clients alike;
+    visit-days of clients with unknown tenure form a NULL band.
+    """
+    band = (F.floor(F.col("clnt_tenure_yr") / F.lit(band_years)) * F.lit(band_years)).cast("int")
+    rows = _funnel_rows(flags.withColumn("tenure_band", band), ("variation", "tenure_band"))
+    return rows.select("variation", "tenure_band", "pg", "sum_sessions", "sum_sessions_prior_step", "sum_sessions_startpg")
+
+
 # DuckDB statements stating the same results over the inputs registered as views
 # under their table names; tests compare the jobs with them.
 def _funnel_body(keys: tuple[str, ...]) -> str:
@@ -190,3 +202,9 @@ FROM (
 PERIOD_FUNNEL_NORMALIZED_LABELS_SQL = PERIOD_FUNNEL_SQL.replace(
     "FILTER (WHERE process_step = ", "FILTER (WHERE lower(trim(process_step)) = "
 )
+FUNNEL_BY_TENURE_BAND_SQL = with_cohort_ctes(
+    _funnel_body(("variation", "tenure_band")).replace(
+        "FROM client_day", "FROM (SELECT *, CAST(floor(clnt_tenure_yr / 5) * 5 AS INTEGER) AS tenure_band FROM client_day)"
+    ).replace("ON t.variation = s.variation AND t.tenure_band = s.tenure_band",
+              "ON t.variation = s.variation AND t.tenure_band IS NOT DISTINCT FROM s.tenure_band")
+)

@@ -369,3 +369,11 @@ def streaming_period_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_completed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     out = hits_stream.stream_completed_visits(spark, data_dir)
     return spark.read.schema("variation string, dte date, confirmed_visits bigint").parquet(out)
+
+
+def funnel_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.funnel_by_tenure_band(_flags(spark, data_dir))
+
+
+def completion_time_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.completion_time_by_week(_prefixes(spark, data_dir))
