@@ -32,7 +32,10 @@ def test_source_audit(g):
 def test_enriched_ranks_and_bounds(g):
     e = cohort.enriched_hits(g)
     assert e.count() == 41
-    ranks = lambda v: sorted(r.visit_rank for r in e.where(f"visit_id = '{v}'").collect())
+
+    def ranks(v):
+        return sorted(r.visit_rank for r in e.where(f"visit_id = '{v}'").collect())
+
     assert ranks("f") == [1, 2, 2, 4, 5]
     assert ranks("k") == [1]
     arms = {r.variation: r.n for r in e.groupBy("variation").agg(F.count_distinct("client_id").alias("n")).collect()}

@@ -1,7 +1,5 @@
 """Streams, incremental loads and the readout job: final state equals the batch result."""
 
-import pytest
-
 from pathlens.operators import funnel
 from pathlens.plans import jobs
 from pathlens.streaming import hits as hits_stream
