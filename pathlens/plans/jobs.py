@@ -361,14 +361,14 @@ def streaming_hit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_period_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     out = hits_stream.stream_period_funnel(spark, data_dir)
-    return spark.read.schema(
-        "variation string, pg string, sum_sessions bigint, sum_sessions_prior_step bigint, sum_sessions_startpg bigint"
-    ).parquet(out)
+    return hits_stream.read_latest(
+        spark, out, "variation string, pg string, sum_sessions bigint, sum_sessions_prior_step bigint, sum_sessions_startpg bigint"
+    )
 
 
 def streaming_completed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     out = hits_stream.stream_completed_visits(spark, data_dir)
-    return spark.read.schema("variation string, dte date, confirmed_visits bigint").parquet(out)
+    return hits_stream.read_latest(spark, out, "variation string, dte date, confirmed_visits bigint")
 
 
 def funnel_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:

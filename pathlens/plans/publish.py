@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pathlens.plans.versions import write_version
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temporary view, replacing any view of that name."""
@@ -20,18 +22,25 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), location: str | None = None) -> DataFrame:
-    """Write ``df`` as the Parquet table ``name``, replacing it on rerun.
+    """Write ``df`` as a new version of the Parquet table ``name`` and point the name at it.
 
-    The table keeps a fixed location (by default ``<warehouse>/<name>``), so a
-    rerun from a new session replaces the earlier result instead of failing on
-    the existing folder or adding a second copy. Returns a scan of the written
-    table, so callers read what was stored.
+    The data goes to a fresh version folder under ``<warehouse>/<name>`` (see
+    ``versions``); the catalog entry is an external table, so re-pointing it on
+    a rerun replaces the result without removing any files. Returns a scan of
+    the written table.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    path = write_version(df, location or table_location(spark, name), partition_by)
     qualified = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
-    writer.option("path", location or table_location(spark, name)).saveAsTable(qualified)
+    if spark.catalog.tableExists(qualified):
+        if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} exists and is not an external table; refusing to replace it")
+        spark.sql(f"DROP TABLE {qualified}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet{partitioned} LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(qualified)
     # The qualified name reads the table even where a view of that name exists.
     return spark.table(qualified)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from pathlens.operators import cohort as cohort_ops
 from pathlens.operators import funnel
+from pathlens.plans.versions import latest_path, write_version
 from pathlens.sources.readers import load_inputs
 from pathlens.sources.schemas import HIT_COLUMNS, HIT_SCHEMA
 from pathlens.spec import DEFAULT_SPEC, FunnelSpec
@@ -62,6 +63,12 @@ def read_landed_hits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*HIT_COLUMNS, "hit_date")
 
 
+def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest committed version of a streamed result (empty before the first)."""
+    path = latest_path(spark, root)
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
+
+
 def _cohort_stream(spark: SparkSession, data_dir: str, spec: FunnelSpec) -> DataFrame:
     """Streamed cohort hits: period filter and a stream-static join to the dimensions."""
     static = load_inputs(spark, data_dir)
@@ -76,15 +83,15 @@ def stream_period_funnel(spark: SparkSession, data_dir: str, spec: FunnelSpec =
     """Keep the period funnel table current while hits stream in.
 
     Visit-day step counts are the streaming state (complete mode); each
-    micro-batch turns the current counts into the funnel and replaces the
-    table. Returns the table's folder.
+    micro-batch turns the current counts into the funnel and commits it as a
+    new version of the result (see ``plans.versions``). Returns the result's
+    root folder.
     """
     out = table_path(spark, "streaming_period_funnel", data_dir)
     counts = funnel.visit_step_counts(_cohort_stream(spark, data_dir, spec), spec)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        result = funnel.period_funnel(funnel.visit_step_flags(batch))
-        result.write.mode("overwrite").parquet(out)
+        write_version(funnel.period_funnel(funnel.visit_step_flags(batch)), out)
 
     _run(
         counts.writeStream.outputMode("complete")
@@ -98,7 +105,7 @@ def stream_completed_visits(spark: SparkSession, data_dir: str, spec: FunnelSpec
     """Keep per arm and day the number of cohort visits with a confirm hit.
 
     The state holds one row per (arm, day, visit) with a confirm; each
-    micro-batch counts them per arm and day and replaces the table.
+    micro-batch counts them per arm and day and commits a new version.
     """
     out = table_path(spark, "streaming_completed_visits", data_dir)
     confirmed = (
@@ -109,7 +116,7 @@ def stream_completed_visits(spark: SparkSession, data_dir: str, spec: FunnelSpec
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("variation", "dte").agg(F.count(F.lit(1)).alias("confirmed_visits")).write.mode("overwrite").parquet(out)
+        write_version(batch.groupBy("variation", "dte").agg(F.count(F.lit(1)).alias("confirmed_visits")), out)
 
     _run(
         confirmed.writeStream.outputMode("complete")

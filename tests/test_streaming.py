@@ -42,9 +42,10 @@ def test_interrupted_load_is_redone_without_doubles(spark, data_root, tmp_path):
     store = str(tmp_path / "store")
     hits = spark.read.parquet(f"{d}/web_hits_pt1.parquet")
     # A load that wrote its rows but stopped before logging them.
-    hits.selectExpr("*", "to_date(date_time) AS hit_date", "1 AS source_part").write.partitionBy(
-        "source_part", "hit_date"
+    hits.selectExpr("*", "1 AS source_part", "'stopped' AS load_id", "to_date(date_time) AS hit_date").write.partitionBy(
+        "source_part", "load_id", "hit_date"
     ).parquet(store)
+    assert incremental.read_store(spark, store).count() == 0
     assert incremental.load_hit_batch(spark, store, "web_hits_pt1.parquet", 1, hits)
     assert not incremental.load_hit_batch(spark, store, "web_hits_pt1.parquet", 1, hits)
     assert incremental.read_store(spark, store).count() == hits.count()
