@@ -47,13 +47,16 @@ def _cumulative_flags() -> list[Column]:
     return flags
 
 
-def visit_step_flags(counts: DataFrame) -> DataFrame:
+def visit_step_flags(counts: DataFrame, assume_unique_clients: bool = False) -> DataFrame:
     """Counts plus cumulative 0/1 flags, as distinct rows.
 
     Tenure months and gender are not carried, so visit-days that differ only
-    in those merge.
+    in those merge. When every client has at most one profile row, no rows can
+    merge; ``assume_unique_clients`` then skips the ``distinct`` and its
+    shuffle.
     """
-    return counts.select(*KEYS, "dte", "variation", *MEASURES6, *COUNT_COLS, *_cumulative_flags()).distinct()
+    flags = counts.select(*KEYS, "dte", "variation", *MEASURES6, *COUNT_COLS, *_cumulative_flags())
+    return flags if assume_unique_clients else flags.distinct()
 
 
 def _depth() -> Column:

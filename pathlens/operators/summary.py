@@ -22,8 +22,13 @@ def profile_population(rows: DataFrame) -> DataFrame:
     return rows.select("client_id", "variation", *MEASURES6).distinct()
 
 
-def profile_summary(population: DataFrame, truncate_means: bool = True) -> DataFrame:
-    """Five statistic rows per arm over distinct (client, arm, measures) rows."""
+def profile_summary(population: DataFrame, truncate_means: bool = True, filler: float | None = 0.0) -> DataFrame:
+    """Five statistic rows per arm over distinct (client, arm, measures) rows.
+
+    ``filler`` fills the cells a statistic does not use (0 by default, NULL
+    with ``None``); ``truncate_means=False`` keeps fractional means of the
+    integral measures.
+    """
     aggs = [F.count_distinct("client_id").alias("_n")]
     for m in MEASURES6:
         mean = truncated_mean(m) if (truncate_means and m in INTEGRAL_MEASURES) else F.avg(m)
@@ -34,11 +39,12 @@ def profile_summary(population: DataFrame, truncate_means: bool = True) -> DataF
             F.stddev_samp(m).alias(f"_std_{m}"),
         ]
     per_arm = population.groupBy("variation").agg(*aggs)
-    zero = F.lit(0.0).cast("double")
+    zero = F.lit(filler).cast("double")
 
     def row(stat: str, prefix: str | None):
         cells = [F.col(f"{prefix}_{m}") if prefix else zero for m in MEASURES6]
-        n = F.col("_n") if prefix is None else F.lit(0).cast("bigint")
+        unused = F.lit(None) if filler is None else F.lit(int(filler))
+        n = F.col("_n") if prefix is None else unused.cast("bigint")
         return F.struct(
             F.lit(stat).alias("summary_stat"),
             n.cast("bigint").alias("client_dis_ct"),

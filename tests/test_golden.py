@@ -160,3 +160,18 @@ def test_completion_time_without_visits(spark, removed, expected):
     g2 = golden_inputs(spark, visits=visits, clients=CLIENTS)
     ct = {r.variation: (r.avg_time_to_completion, r.stdev_time_to_completion) for r in paths.completion_time(paths.path_prefixes(cohort.cohort_hits(g2))).collect()}
     assert ct["Control"] == expected
+
+
+def test_summary_options(g):
+    out = summary.profile_summary(summary.profile_population(cohort.cohort_hits(g)), truncate_means=False, filler=None)
+    rows = {(r.variation, r.summary_stat): r for r in out.collect()}
+    assert rows[("Control", "distinct count")].bal is None
+    assert rows[("Control", "minimum")].client_dis_ct is None
+    assert abs(rows[("Control", "average")].clnt_tenure_yr - 22 / 3) < 1e-12
+
+
+def test_unique_clients_skip_keeps_result(g):
+    counts = funnel.visit_step_counts(cohort.cohort_hits(g, with_rank=False))
+    a = sorted(map(tuple, funnel.visit_step_flags(counts).collect()))
+    b = sorted(map(tuple, funnel.visit_step_flags(counts, assume_unique_clients=True).collect()))
+    assert a == b
