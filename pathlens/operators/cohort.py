@@ -29,8 +29,16 @@ COHORT_COLUMNS = tuple(c for c in ENRICHED_COLUMNS if c != "step_nbr")
 
 
 def period_hits(parts: tuple[DataFrame, ...], spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Both hit parts concatenated with copies kept, restricted to the period."""
-    return union_hits(parts).where(in_period("date_time", spec.period_start, spec.period_end))
+    """Both hit parts concatenated with copies kept, restricted to the period.
+
+    Parts read from the date-partitioned hit table carry ``hit_date``; the
+    period is then also applied to it, so whole date partitions are pruned.
+    """
+    pruned = tuple(
+        p.where(F.col("hit_date").between(F.lit(spec.period_start), F.lit(spec.period_end))) if "hit_date" in p.columns else p
+        for p in parts
+    )
+    return union_hits(pruned).where(in_period("date_time", spec.period_start, spec.period_end))
 
 
 def attach_dimensions(hits: DataFrame, split: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -77,3 +77,17 @@ def union_hits(parts: tuple[DataFrame, ...] | list[DataFrame], tag: str | None =
     for other in tagged[1:]:
         out = out.unionByName(other)
     return out
+
+
+def inputs_from_hit_log(spark: SparkSession, hit_log: DataFrame, data_dir: str) -> Inputs:
+    """Inputs whose hits come from the tagged, date-partitioned hit table.
+
+    ``hit_log`` carries ``source_part`` and ``hit_date`` (see
+    ``sources.ingest``); the dimensions are read from ``data_dir``.
+    """
+    return Inputs(
+        hits_pt1=hit_log.where(F.col("source_part") == 1),
+        hits_pt2=hit_log.where(F.col("source_part") == 2),
+        split=read_split(spark, table_path(data_dir, SPLIT_TABLE)),
+        profiles=read_profiles(spark, table_path(data_dir, PROFILE_TABLE)),
+    )

@@ -34,3 +34,19 @@ def test_views_publish_twice_and_drop(spark, data_root):
     assert spark.table("cohort_hits").count() == first == again.count()
     assert drop_view(spark, "cohort_hits")
     assert not spark.catalog.tableExists("cohort_hits")
+
+
+def test_hit_table_prunes_date_partitions(spark, data_root):
+    from pathlens.operators import cohort, funnel
+    from pathlens.sources.readers import inputs_from_hit_log
+
+    d = str(data_root / "sf0.01")
+    log = jobs.ingest_hit_log(spark, d)
+    inputs = inputs_from_hit_log(spark, log, d)
+    flags = funnel.visit_step_flags(funnel.visit_step_counts(cohort.cohort_hits(inputs, with_rank=False)))
+    result = funnel.period_funnel(flags)
+    assert "PartitionFilters: [isnotnull(hit_date" in plan_of(result)
+    direct = funnel.period_funnel(
+        funnel.visit_step_flags(funnel.visit_step_counts(cohort.cohort_hits(jobs.load_inputs(spark, d), with_rank=False)))
+    )
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, direct.collect()))
