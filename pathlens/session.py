@@ -12,6 +12,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Skip capturing the Python call site of every column expression; it only
     # enriches error messages and costs about a millisecond per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
