@@ -43,6 +43,51 @@ def exit_step_of_abandoned_visits(cohort: DataFrame, spec: FunnelSpec = DEFAULT_
     return counted.select("variation", "exit_step", "visits", ratio(F.col("visits"), arm_total).alias("share"))
 
 
+def revisit_after_abandon(cohort: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per arm: abandoned visit-days, and how many of them the client makes good later.
+
+    A visit-day (client, arm, visitor, visit, day) is abandoned when it has a
+    ``start`` hit but not hits on all five steps (in any order, as in the
+    funnel); it is recovered when the same client, in the same arm, has a
+    complete visit-day on a later calendar day. ``avg_days_to_recovery`` is the
+    mean number of days from an abandoned visit-day to the client's next
+    complete day. Copies of hits and of profile rows change nothing.
+
+    Hits collapse to visit-days, then to one row per client, arm and day, each
+    aggregated partially before its shuffle; the window that looks for the next
+    complete day therefore holds at most one row per calendar day of a client,
+    however many hits the client has.
+    """
+    step_hit = [F.count_if(F.col("process_step") == s) > 0 for s in spec.steps]
+    all_steps = step_hit[0]
+    for hit in step_hit[1:]:
+        all_steps = all_steps & hit
+    visit_days = cohort.groupBy("client_id", "variation", "visitor_id", "visit_id", "dte").agg(
+        step_hit[0].alias("_started"), all_steps.alias("_completed")
+    )
+    client_days = visit_days.groupBy("client_id", "variation", "dte").agg(
+        F.count_if(F.col("_started") & ~F.col("_completed")).alias("_abandoned"),
+        F.bool_or("_completed").alias("_completed"),
+    )
+    later = Window.partitionBy("client_id", "variation").orderBy("dte").rowsBetween(1, Window.unboundedFollowing)
+    next_complete = F.min(F.when(F.col("_completed"), F.col("dte"))).over(later)
+    recovered = client_days.select("variation", "dte", "_abandoned", next_complete.alias("_next")).where(
+        F.col("_abandoned") > 0
+    )
+    weight = F.when(F.col("_next").isNotNull(), F.col("_abandoned"))
+    per_arm = recovered.groupBy("variation").agg(
+        F.sum("_abandoned").cast("bigint").alias("abandoned_visit_days"),
+        F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("recovered_visit_days"),
+        F.sum(weight * F.datediff("_next", "dte")).alias("_days"),
+    )
+    return per_arm.select(
+        "variation",
+        "abandoned_visit_days",
+        "recovered_visit_days",
+        ratio("recovered_visit_days", "abandoned_visit_days").alias("recovery_rate"),
+        ratio("_days", "recovered_visit_days").alias("avg_days_to_recovery"),
+    )
+
 def _sql():
     from pathlens.operators.cohort import with_cohort_ctes
 
@@ -71,8 +116,25 @@ counted AS (
 )
 SELECT variation, exit_step, visits, visits / SUM(visits) OVER (PARTITION BY variation) AS share FROM counted
 """)
-    return abandoned, exits
+    revisits = with_cohort_ctes("""
+, vd AS (
+    SELECT client_id, variation, visitor_id, visit_id, dte,
+        MAX(cmpltd_p1_start) AS s, MAX(cmpltd_pg5_confirm) AS c
+    FROM flags GROUP BY ALL
+),
+ab AS (
+    SELECT a.variation, a.dte,
+        (SELECT MIN(b.dte) FROM vd b
+         WHERE b.client_id = a.client_id AND b.variation = a.variation AND b.c = 1 AND b.dte > a.dte) AS next_dte
+    FROM vd a WHERE a.s = 1 AND a.c = 0
+)
+SELECT variation, COUNT(*) AS abandoned_visit_days, COUNT(next_dte) AS recovered_visit_days,
+    COUNT(next_dte) / COUNT(*) AS recovery_rate,
+    CAST(SUM(next_dte - dte) AS DOUBLE) / NULLIF(COUNT(next_dte), 0) AS avg_days_to_recovery
+FROM ab GROUP BY variation
+""")
+    return abandoned, exits, revisits
 
 
 # DuckDB statements stating the same results; see ``cohort.with_cohort_ctes``.
-ABANDONED_PAGE_VIEWS_SQL, EXIT_STEP_OF_ABANDONED_VISITS_SQL = _sql()
+ABANDONED_PAGE_VIEWS_SQL, EXIT_STEP_OF_ABANDONED_VISITS_SQL, REVISIT_AFTER_ABANDON_SQL = _sql()

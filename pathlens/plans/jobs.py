@@ -377,3 +377,8 @@ def funnel_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completion_time_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.completion_time_by_week(_prefixes(spark, data_dir))
+
+
+def revisit_after_abandon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of abandoned cohort visit-days whose client completes on a later day."""
+    return abandonment.revisit_after_abandon(_cohort(spark, data_dir))

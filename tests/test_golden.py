@@ -175,3 +175,29 @@ def test_unique_clients_skip_keeps_result(g):
     a = sorted(map(tuple, funnel.visit_step_flags(counts).collect()))
     b = sorted(map(tuple, funnel.visit_step_flags(counts, assume_unique_clients=True).collect()))
     assert a == b
+
+
+# Made-up visits: client 1 abandons twice on 03-15 and completes on 03-18, then
+# abandons again for good; client 3 abandons after completing the same day and
+# completes the next day, and its last visit crosses midnight.
+REVISIT_VISITS = {
+    "r1": (1, "d1", "2017-03-15 10:00:00", [("start", 0), ("step_1", 10)], 1),
+    "r2": (1, "d1", "2017-03-15 12:00:00", [("start", 0)], 2),
+    "r3": (1, "d1", "2017-03-18 09:00:00", [("start", 0), ("step_1", 5), ("step_2", 9), ("step_3", 12), ("confirm", 20)], 1),
+    "r4": (1, "d1", "2017-03-20 09:00:00", [("start", 0)], 1),
+    "r5": (3, "d3", "2017-03-16 08:00:00", [("start", 0), ("step_1", 5), ("step_2", 9), ("step_3", 12), ("confirm", 20)], 1),
+    "r6": (3, "d3", "2017-03-16 10:00:00", [("start", 0), ("step_1", 4)], 1),
+    "r7": (3, "d3", "2017-03-17 10:00:00", [("step_1", 0), ("start", 5), ("step_3", 9), ("step_2", 12), ("confirm", 20)], 2),
+    "r9": (3, "d3", "2017-03-17 23:59:50", [("start", 0), ("step_1", 20)], 2),
+    "r8": (9, "d9", "2017-03-20 09:00:00", [("start", 0)], 1),
+    "r10": (6, "d6", "2017-03-15 09:00:00", [("start", 0)], 1),
+    "r11": (5, "d5", "2017-03-15 09:00:00", [("start", 0)], 1),
+}
+
+
+def test_revisit_after_abandon(spark):
+    copy = (1, "d1", "r1", "start", datetime(2017, 3, 15, 10, 0, 0))
+    conflicting = (1, 5, 64, 30.0, "F", 2, 1070.0, 1, 4)
+    inputs = golden_inputs(spark, visits=REVISIT_VISITS, extra_hits=[copy], extra_profiles=[conflicting])
+    rows = {r.variation: tuple(r)[1:] for r in abandonment.revisit_after_abandon(cohort.cohort_hits(inputs, with_rank=False)).collect()}
+    assert rows == {"Control": (4, 2, 0.5, 3.0), "Test": (2, 1, 0.5, 1.0)}
