@@ -165,6 +165,20 @@ def funnel_by_tenure_band(flags: DataFrame, band_years: int = 5) -> DataFrame:
     return rows.select("variation", "tenure_band", "pg", "sum_sessions", "sum_sessions_prior_step", "sum_sessions_startpg")
 
 
+def funnel_by_segment(flags: DataFrame, segments: DataFrame) -> DataFrame:
+    """The period funnel per arm and client segment (see ``models.client_segments``).
+
+    Shows in which kinds of clients the redesign helps. ``segments`` holds one
+    row per client; visit-days of clients the segmentation could not place (a
+    measure unknown) form a NULL segment, so the segments add up to the period
+    funnel. The segment table grows with the clients, so the join is left to
+    adaptive execution, which broadcasts it only when its measured size allows.
+    """
+    tagged = flags.join(segments.select("client_id", "segment"), "client_id", "left")
+    rows = _funnel_rows(tagged, ("variation", "segment"))
+    return rows.select("variation", "segment", "pg", "sum_sessions", "sum_sessions_prior_step", "sum_sessions_startpg")
+
+
 # DuckDB statements stating the same results over the inputs registered as views
 # under their table names; tests compare the jobs with them.
 def _funnel_body(keys: tuple[str, ...]) -> str:

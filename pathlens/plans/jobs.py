@@ -382,3 +382,10 @@ def completion_time_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def revisit_after_abandon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of abandoned cohort visit-days whose client completes on a later day."""
     return abandonment.revisit_after_abandon(_cohort(spark, data_dir))
+
+
+def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period funnel per arm within each k-means client segment."""
+    hits = _cohort(spark, data_dir)
+    flags = funnel.visit_step_flags(funnel.visit_step_counts(hits))
+    return funnel.funnel_by_segment(flags, models.client_segments(hits))

@@ -3,9 +3,12 @@
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from pathlens.operators import cohort, sessions
+from pathlens.operators import cohort, funnel, models, sessions
 from pathlens.plans import jobs
+from pathlens.sources.readers import load_inputs
 from tests.compare import assert_same_rows, duckdb_rows
 
 
@@ -68,3 +71,28 @@ def test_segments_are_a_fixed_point(spark, data_root):
     own = dist[np.arange(len(ids)), labels]
     assert np.all(own <= dist.min(axis=1) + 1e-9)
     assert math.isfinite(float(own.sum()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_segment_funnels_are_funnels_of_their_clients(spark, data_root, folder):
+    hits = cohort.cohort_hits(load_inputs(spark, str(data_root / folder)), with_rank=False)
+    flags = funnel.visit_step_flags(funnel.visit_step_counts(hits))
+    # One fitted segmentation, fixed as plain rows so every side reads the same.
+    fitted = models.client_segments(hits).collect()
+    segments = spark.createDataFrame(fitted, "client_id bigint, segment int")
+    got = [tuple(r) for r in funnel.funnel_by_segment(flags, segments).collect()]
+    expected = []
+    seg_of = {r.client_id: r.segment for r in fitted}
+    for s in sorted(set(seg_of.values())) + [None]:
+        members = [c for c, k in seg_of.items() if k == s]
+        if s is None:
+            part = flags.join(segments, "client_id", "left_anti")
+        else:
+            part = flags.where(F.col("client_id").isin(members))
+        expected += [(r.variation, s, *tuple(r)[1:]) for r in funnel.period_funnel(part).collect()]
+    assert_same_rows(got, expected)
+    whole = {(r.variation, r.pg): r.sum_sessions for r in funnel.period_funnel(flags).collect()}
+    summed = {}
+    for v, _, pg, n, *_ in got:
+        summed[(v, pg)] = summed.get((v, pg), 0) + n
+    assert summed == whole
