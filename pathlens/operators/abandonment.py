@@ -88,6 +88,7 @@ def revisit_after_abandon(cohort: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) ->
         ratio("_days", "recovered_visit_days").alias("avg_days_to_recovery"),
     )
 
+
 def _sql():
     from pathlens.operators.cohort import with_cohort_ctes
 
