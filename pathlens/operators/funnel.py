@@ -179,6 +179,21 @@ def funnel_by_segment(flags: DataFrame, segments: DataFrame) -> DataFrame:
     return rows.select("variation", "segment", "pg", "sum_sessions", "sum_sessions_prior_step", "sum_sessions_startpg")
 
 
+def funnel_first_vs_return_days(flags: DataFrame) -> DataFrame:
+    """The period funnel per arm, split into visit-days on a client's first day
+    with cohort hits in the period (``first``) and on later days (``return``).
+
+    Shows whether the redesign helps newcomers and returning clients alike.
+    The first day comes from one aggregation per client and arm, joined back
+    on those keys, so no window has to hold all of a client's visit-days.
+    """
+    first = flags.groupBy("client_id", "variation").agg(F.min("dte").alias("_first_dte"))
+    kind = F.when(F.col("dte") == F.col("_first_dte"), F.lit("first")).otherwise(F.lit("return"))
+    tagged = flags.join(first, ["client_id", "variation"]).withColumn("day_kind", kind)
+    rows = _funnel_rows(tagged, ("variation", "day_kind"))
+    return rows.select("variation", "day_kind", "pg", "sum_sessions", "sum_sessions_prior_step", "sum_sessions_startpg")
+
+
 # DuckDB statements stating the same results over the inputs registered as views
 # under their table names; tests compare the jobs with them.
 def _funnel_body(keys: tuple[str, ...]) -> str:
@@ -225,3 +240,11 @@ FUNNEL_BY_TENURE_BAND_SQL = with_cohort_ctes(
     ).replace("ON t.variation = s.variation AND t.tenure_band = s.tenure_band",
               "ON t.variation = s.variation AND t.tenure_band IS NOT DISTINCT FROM s.tenure_band")
 )
+FUNNEL_FIRST_VS_RETURN_DAYS_SQL = with_cohort_ctes(
+    _funnel_body(("variation", "day_kind")).replace(
+        "FROM client_day",
+        "FROM (SELECT c.*, CASE WHEN c.dte = f.first_dte THEN 'first' ELSE 'return' END AS day_kind FROM client_day c "
+        "JOIN (SELECT client_id, variation, MIN(dte) AS first_dte FROM flags GROUP BY ALL) f "
+        "ON c.client_id = f.client_id AND c.variation = f.variation)",
+    )
+)

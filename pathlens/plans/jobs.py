@@ -389,3 +389,8 @@ def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = _cohort(spark, data_dir)
     flags = funnel.visit_step_flags(funnel.visit_step_counts(hits))
     return funnel.funnel_by_segment(flags, models.client_segments(hits))
+
+
+def funnel_first_vs_return_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period funnel per arm on clients' first active day against later days."""
+    return funnel.funnel_first_vs_return_days(_flags(spark, data_dir))
