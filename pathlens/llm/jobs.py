@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pathlens.llm import language_id, minhash, packing, quality_rules
+from pathlens.llm import embedding_graph, html_extraction, language_id, minhash, packing, quality_rules
 from pathlens.llm.byte_bpe import ByteBpe
 
 
@@ -19,6 +19,16 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, to turn a crawl into documents."""
+    return html_extraction.extract_main_text(read(spark, data_dir, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of vectors with a cosine of 0.98 or more within a label."""
+    return embedding_graph.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, to route or reject it."""
     return language_id.predict_languages(read(spark, data_dir, "documents"))
