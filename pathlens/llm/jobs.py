@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pathlens.llm import embedding_graph, html_extraction, language_id, minhash, packing, quality_rules
+from pathlens.llm import embedding_graph, html_extraction, language_id, maxent_lm, minhash, packing, quality_rules, sentence_pieces
 from pathlens.llm.byte_bpe import ByteBpe
 
 
@@ -29,6 +29,17 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_graph.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, for training and token budgets."""
+    pieces = sentence_pieces.read_pieces(tokenizer_file("piece_bpe_32k.model"))
+    return sentence_pieces.encode_documents(read(spark, data_dir, "documents"), pieces)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model of the corpus."""
+    return maxent_lm.score_texts(read(spark, data_dir, "documents"))
+
+
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, to route or reject it."""
     return language_id.predict_languages(read(spark, data_dir, "documents"))
