@@ -47,7 +47,7 @@ def _mapped(documents: DataFrame, work: Callable[[np.ndarray, np.ndarray], dict[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(raw_texts(batch.column(0)), 4096, 1 << 22):
+            for part in portions(raw_texts(batch.column(0)), 4096, 1 << 21):
                 yield pa.RecordBatch.from_pydict(work(*tokens_of(part)))
 
     return documents.select("text").mapInArrow(run, schema)
@@ -67,7 +67,7 @@ def _features(contexts: np.ndarray) -> np.ndarray:
 
 
 def _log_softmax(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    logits = weights[_features(contexts)].sum(1)
+    logits = sum(weights[feature] for feature in _features(contexts).T)
     logits -= logits.max(1, keepdims=True)
     return logits - np.log(np.exp(logits).sum(1, keepdims=True))
 
@@ -147,7 +147,7 @@ def _trained(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     weights, speed, scale = np.zeros((BUCKETS, CLASSES)), np.zeros((BUCKETS, CLASSES)), np.zeros((BUCKETS, CLASSES))
     for step in range(1, ROUNDS + 1):
 
-        def gradient(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+        def gradient(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights.astype(np.float32)) -> Iterator[pa.RecordBatch]:
             out = np.zeros((BUCKETS, CLASSES))
             for batch in batches:
                 code, n = batch.column(0).to_numpy(), batch.column(1).to_numpy() / total
@@ -189,7 +189,7 @@ def score_texts(documents: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
     @F.arrow_udf("n_tokens long, known long, base double, score double, rare array<long>")
     def scored(column: pa.Array) -> pa.Array:
         out: dict[str, list] = {"n_tokens": [], "known": [], "base": [], "score": [], "rare": []}
-        for part in portions(raw_texts(column), 4096, 1 << 22):
+        for part in portions(raw_texts(column), 4096, 1 << 21):
             tokens, first = tokens_of(part)
             at = vocabulary.index(tokens)
             classes = vocabulary.classes_of(tokens, at)
