@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pathlens.functions.components import connected_components
 from pathlens.session import checkpoint_dir
@@ -171,7 +172,7 @@ def _least_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return low
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
 def unit_vector(column: pa.Array) -> pa.Array:
     """The vector scaled to length 1; null if it is null, zero or not finite throughout."""
     out = []

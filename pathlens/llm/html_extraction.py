@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pathlens.session import checkpoint_dir
 
@@ -159,7 +160,10 @@ def _main_elements(elements: Iterable[Element]) -> set[str]:
     return {p for p in paths if not any(p.startswith(f"{q}/") for q in paths)}
 
 
-@F.arrow_udf("array<struct<token: string, times: int, role: string>>")
+TOKEN = T.StructType([T.StructField("token", T.StringType()), T.StructField("times", T.IntegerType()), T.StructField("role", T.StringType())])
+
+
+@F.arrow_udf(T.ArrayType(TOKEN))
 def page_tokens(column: pa.Array) -> pa.Array:
     """Tokens of each page with their number in it; the role is text, main (holds the article) or path."""
     out = []
@@ -173,7 +177,7 @@ def page_tokens(column: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.struct([("token", pa.string()), ("times", pa.int32()), ("role", pa.string())])))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def main_text(column: pa.Array, slots: pa.Array, texts: pa.Array) -> pa.Array:
     """Text of the main slots, blocks joined by newlines."""
     out = []

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pathlens.functions.components import connected_components
 from pathlens.llm.tokens import BASE, mix, owners, portions, raw_texts, texts_of, windows, within, word_hashes
@@ -82,7 +83,10 @@ def parity_sketches(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits(odd.reshape(n, SKETCH_BITS), axis=1).view(np.uint64)
 
 
-@F.arrow_udf("n_shingles long, set_a long, set_b long, signature array<long>, sketch array<long>")
+PRINT = T.StructType([T.StructField(n, T.LongType()) for n in ("n_shingles", "set_a", "set_b")] + [T.StructField(n, T.ArrayType(T.LongType())) for n in ("signature", "sketch")])
+
+
+@F.arrow_udf(PRINT)
 def fingerprint(column: pa.Array) -> pa.Array:
     """Size, 128-bit identity and signature of each whole text's shingle set."""
     rows = []
@@ -109,7 +113,7 @@ def similar(raw_a: list[bytes], raw_b: list[bytes]) -> np.ndarray:
     return (common > 0) & (100 * common >= MIN_SIMILARITY * (size - common))
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(T.BooleanType())
 def texts_similar(a: pa.Array, b: pa.Array) -> pa.Array:
     left, right = raw_texts(a), raw_texts(b)
     parts, at = [np.empty(0, bool)], 0

@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pathlens.llm.tokens import EXACT, NEWLINE, SPACE, owners, portions, raw_texts, runs, sums, texts_of, windows, within, word_hashes
 
@@ -71,7 +72,7 @@ def count_statistics(raw: list[bytes]) -> dict[str, np.ndarray]:
     }
 
 
-@F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
+@F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in COUNTS]))
 def text_statistics(column: pa.Array) -> pa.Array:
     """Struct of the ``COUNTS`` of each whole text; a null counts as an empty text."""
     parts = [count_statistics(part) for part in portions(raw_texts(column))]

@@ -100,42 +100,42 @@ class Pieces:
             else:
                 j += 1
 
-    def _best_last(self, word: str, end: int, states: list[tuple[float, str]]) -> tuple[float, str]:
-        """Unigram state of ``word[:end]``: its best score and the last piece of that segmentation."""
-        unknown = min(s for s, _ in self.scores.values()) - 10
-        best = states[end - 1][0] + unknown, word[end - 1]
+    def _best_last(self, word: str, end: int, last: list[str], best: list[float]) -> str:
+        """Last piece of the unigram segmentation of ``word[:end]`` with the best score, which is noted."""
+        found, score = word[end - 1], best[end - 1] + min(s for s, _ in self.scores.values()) - 10
         for start in range(max(0, end - self.longest), end):
             known = self.scores.get(word[start:end])
-            if known and states[start][0] + known[0] > best[0]:
-                best = states[start][0] + known[0], word[start:end]
-        return best
+            if known and best[start] + known[0] > score:
+                found, score = word[start:end], best[start] + known[0]
+        best[end:] = [score]
+        return found
 
-    def _own_last(self, word: str, end: int, states: list[tuple[float, str]]) -> tuple[float, str]:
-        """BPE state of ``word[:end]``: the last piece of its encoding. A character without a piece stands alone."""
+    def _own_last(self, word: str, end: int, last: list[str], best: list[float]) -> str:
+        """Last piece of the BPE encoding of ``word[:end]``. A character without a piece stands alone."""
         scores, pairs = self.scores, self._pairs
         for start in range(end - self.longest if end > self.longest else 0, end):
             piece = word[start:end]
             if piece in scores:
-                pair = states[start][1], piece
+                pair = last[start], piece
                 if pairs[pair] if pair in pairs else self._may_follow(*pair):
-                    return 0.0, piece
-        return 0.0, word[end - 1]
+                    return piece
+        return word[end - 1]
 
     def learn(self, words: set[str]) -> None:
         """Encode distinct words, sharing the states of common prefixes."""
         extend = self._own_last if self.merges else self._best_last
-        scores, states, previous = self.scores, [(0.0, "")], ""
+        scores, last, best, previous = self.scores, [""], [0.0], ""
         for word in sorted(words):
             shared, most = 0, min(len(previous), len(word))
             while shared < most and previous[shared] == word[shared]:
                 shared += 1
-            del states[shared + 1 :]
+            del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                states.append(extend(word, end, states))
+                last.append(extend(word, end, last, best))
             ids: list[int] = []
             end = len(word)
             while end:
-                piece = states[end][1]
+                piece = last[end]
                 if piece in scores:
                     ids.append(scores[piece][1])
                 else:
@@ -182,7 +182,7 @@ def encoded(pieces: Pieces, text: str | Column = "text") -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        ids = [x for part in portions(raw_texts(column), 1024) for x in pieces.encode([t.decode() for t in part])]
+        ids = [x for part in portions(raw_texts(column), 4096, 1 << 22) for x in pieces.encode([t.decode() for t in part])]
         bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
