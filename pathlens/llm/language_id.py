@@ -106,10 +106,15 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
         return pa.array(out, pa.binary())
 
     found = sampled.select("l", counted("t").alias("x")).toArrow()
-    x = np.vstack([np.frombuffer(b, np.float16) for b in found.column("x").to_pylist()] or [np.zeros(DIMENSIONS, np.float16)]).astype(np.float32)
-    names = np.array(found.column("l").to_pylist() or [languages[0]])
-    idf = (np.log((1 + len(x)) / (1 + (x > 0).sum(0))) + 1).astype(np.float32)
-    x = _unit(x * idf)
+    names = np.array(found.column("l").to_pylist())
+    x = np.empty((len(names), DIMENSIONS), np.float32)
+    for row, packed in enumerate(found.column("x")):
+        x[row] = np.frombuffer(packed.as_buffer(), np.float16)
+    del found  # the driver holds the sample once
+    pa.default_memory_pool().release_unused()
+    idf = (np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))) + 1).astype(np.float32)
+    x *= idf
+    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
     centres, owners = [], []
     for i, name in enumerate(languages):
         own = x[(names == name) & (x.any(1))]
