@@ -26,7 +26,7 @@ def step_ordinal(step: str | Column, steps: Sequence[str]) -> Column:
 
 def normalized_label(step: str | Column) -> Column:
     """A label with outer white space removed and lower-cased."""
-    return F.lower(F.trim(col(step)))
+    return F.lower(F.btrim(col(step), F.lit(" \t\n\v\f\r")))
 
 
 def ntz_literal(d: date) -> Column:

@@ -165,8 +165,8 @@ def completion_lift_bootstrap(
     per_rep = sums.groupBy("replicate").agg(
         F.sum(F.when(F.col("is_test"), F.col("w"))).alias("n_t"),
         F.sum(F.when(~F.col("is_test"), F.col("w"))).alias("n_c"),
-        (F.sum(F.when(F.col("is_test"), F.col("wx"))) / F.sum(F.when(F.col("is_test"), F.col("w")))).alias("rate_t"),
-        (F.sum(F.when(~F.col("is_test"), F.col("wx"))) / F.sum(F.when(~F.col("is_test"), F.col("w")))).alias("rate_c"),
+        F.try_divide(F.sum(F.when(F.col("is_test"), F.col("wx"))), F.sum(F.when(F.col("is_test"), F.col("w")))).alias("rate_t"),
+        F.try_divide(F.sum(F.when(~F.col("is_test"), F.col("wx"))), F.sum(F.when(~F.col("is_test"), F.col("w")))).alias("rate_c"),
     ).select("replicate", "n_t", "n_c", (F.col("rate_t") - F.col("rate_c")).alias("lift"))
     alpha = (1.0 - level) / 2.0
     boot = F.when(F.col("replicate") >= 0, F.col("lift"))

@@ -197,16 +197,16 @@ def funnel_first_vs_return_days(flags: DataFrame) -> DataFrame:
 # DuckDB statements stating the same results over the inputs registered as views
 # under their table names; tests compare the jobs with them.
 def _funnel_body(keys: tuple[str, ...]) -> str:
-    t_keys = ", ".join(f"t.{k}" for k in keys)
-    plain = ", ".join(keys)
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    """One row of step totals per group, turned into one row per step that was reached."""
+    group = ", ".join(keys)
+    totals = ", ".join(f"CAST(SUM(sum_sessions) FILTER (WHERE pg = '{name}') AS BIGINT) AS n{i}" for i, name in enumerate(PG_LABELS))
+    steps = ", ".join(
+        f"{{'pg': '{name}', 'own': n{i}, 'before': {f'n{i - 1}' if i else 'CAST(0 AS BIGINT)'}, 'begun': n0}}" for i, name in enumerate(PG_LABELS)
+    )
     return f"""
-SELECT {t_keys}, t.pg, t.sum_sessions,
-    CAST(LAG(t.sum_sessions, 1, 0) OVER (PARTITION BY {t_keys} ORDER BY t.pg) AS BIGINT) AS sum_sessions_prior_step,
-    s.sum_sessions AS sum_sessions_startpg
-FROM (SELECT {plain}, pg, CAST(SUM(sum_sessions) AS BIGINT) AS sum_sessions FROM client_day GROUP BY ALL) t
-LEFT JOIN (SELECT {plain}, CAST(SUM(sum_sessions) AS BIGINT) AS sum_sessions FROM client_day
-           WHERE pg = '1-start' GROUP BY ALL) s ON {on}
+SELECT {group}, step.pg AS pg, step.own AS sum_sessions, step.before AS sum_sessions_prior_step, step.begun AS sum_sessions_startpg
+FROM (SELECT {group}, UNNEST([{steps}]) AS step FROM (SELECT {group}, {totals} FROM client_day GROUP BY {group}))
+WHERE step.own IS NOT NULL
 """
 
 
@@ -232,13 +232,12 @@ FROM (
 ) WHERE started IS NOT NULL
 """)
 PERIOD_FUNNEL_NORMALIZED_LABELS_SQL = PERIOD_FUNNEL_SQL.replace(
-    "FILTER (WHERE process_step = ", "FILTER (WHERE lower(trim(process_step)) = "
+    "FILTER (WHERE process_step = ", "FILTER (WHERE lower(trim(process_step, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) = "
 )
 FUNNEL_BY_TENURE_BAND_SQL = with_cohort_ctes(
     _funnel_body(("variation", "tenure_band")).replace(
         "FROM client_day", "FROM (SELECT *, CAST(floor(clnt_tenure_yr / 5) * 5 AS INTEGER) AS tenure_band FROM client_day)"
-    ).replace("ON t.variation = s.variation AND t.tenure_band = s.tenure_band",
-              "ON t.variation = s.variation AND t.tenure_band IS NOT DISTINCT FROM s.tenure_band")
+    )
 )
 FUNNEL_FIRST_VS_RETURN_DAYS_SQL = with_cohort_ctes(
     _funnel_body(("variation", "day_kind")).replace(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pathlens.functions.components import connected_components
 from pathlens.session import checkpoint_dir
 from pathlens.sources.readers import Inputs, union_hits
 
@@ -18,32 +19,17 @@ def client_visitor_edges(inputs: Inputs) -> DataFrame:
     )
 
 
-def shared_device_components(inputs: Inputs, max_rounds: int = 100) -> DataFrame:
+def shared_device_components(inputs: Inputs) -> DataFrame:
     """Components of the client-visitor graph with at least two clients.
 
-    Min-label propagation over the distinct edges: each round a visitor takes
-    the smallest label of its clients and a client the smallest label of its
-    visitors; it stops when no client label changes. Every round is two
-    grouped aggregations (partially aggregated, so a hot visitor or client is
-    no single-task group) and its labels are checkpointed into the session's
-    checkpoint folder, so lineage stays one round long and a lost executor
-    recomputes at most one round.
+    Every client of a visitor id is linked to its smallest one, which keeps
+    clients connected without listing the pairs of a busy visitor id.
     """
-    spark = inputs.hits_pt1.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(inputs.hits_pt1.sparkSession)
     edges = client_visitor_edges(inputs).checkpoint()
-    labels = edges.select("client_id").distinct().select("client_id", F.col("client_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        visitor_label = edges.join(labels, "client_id").groupBy("visitor_id").agg(F.min("label").alias("vlabel"))
-        updated = (
-            edges.join(visitor_label, "visitor_id").groupBy("client_id").agg(F.min("vlabel").alias("label")).checkpoint()
-        )
-        changed = updated.alias("n").join(labels.alias("o"), "client_id").where(F.col("n.label") != F.col("o.label")).count()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    least = edges.groupBy("visitor_id").agg(F.min("client_id").alias("least"))
+    components = connected_components(edges.join(least, "visitor_id").select("client_id", "least"))
+    labels = components.select(F.col("node").alias("client_id"), F.col("component").alias("label")).checkpoint()
     members = edges.join(labels, "client_id")
     sizes = members.groupBy("label").agg(
         F.count_distinct("client_id").alias("clients"), F.count_distinct("visitor_id").alias("visitors")

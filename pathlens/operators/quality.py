@@ -361,8 +361,8 @@ DUPLICATE_HIT_REPORT_SQL = " UNION ALL ".join(
 )
 UNKNOWN_STEP_LABELS_SQL = f"""
 SELECT process_step, COUNT(*) AS hits,
-    CASE WHEN lower(trim(process_step)) IN ('start', 'step_1', 'step_2', 'step_3', 'confirm')
-         THEN lower(trim(process_step)) END AS normalized
+    CASE WHEN lower(trim(process_step, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) IN ('start', 'step_1', 'step_2', 'step_3', 'confirm')
+         THEN lower(trim(process_step, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) END AS normalized
 FROM ({_ALL_HITS})
 WHERE process_step IS NULL OR process_step NOT IN ('start', 'step_1', 'step_2', 'step_3', 'confirm')
 GROUP BY process_step

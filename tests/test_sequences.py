@@ -96,3 +96,13 @@ def test_segment_funnels_are_funnels_of_their_clients(spark, data_root, folder):
     for v, _, pg, n, *_ in got:
         summed[(v, pg)] = summed.get((v, pg), 0) + n
     assert summed == whole
+
+
+def test_completion_mean_truncates_just_below_a_second(spark):
+    from pathlens.operators.paths import completion_time
+
+    rows = [("Test", "2017-03-15 00:00:00", "2017-03-15 00:01:20", 3_000_000), ("Test", "2017-03-15 00:00:00", "2017-03-15 00:01:19", 1)]
+    paths = spark.createDataFrame(rows, "variation string, s string, c string, paths long").selectExpr(
+        "variation", "cast(s as timestamp_ntz) start_time", "cast(c as timestamp_ntz) confirm_time", "paths"
+    )
+    assert completion_time(paths).first()["avg_time_to_completion"] == 79
