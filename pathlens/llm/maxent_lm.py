@@ -34,6 +34,8 @@ CLASSES = GROUPS * BANDS + 2
 RARE, CLOSING = CLASSES - 2, CLASSES - 1
 BUCKETS = 4096
 ROUNDS, RATE = 40, 0.25
+#: Tasks that share the work of an update.
+GRADIENTS = 6
 
 
 def tokens_of(raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -141,8 +143,9 @@ def _trained(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         classes = vocabulary.classes_of(tokens, vocabulary.index(tokens))
         return _tally(contexts_of(classes, first) * CLASSES + classes)
 
-    # At most CLASSES ** 4 rows, however large the corpus.
-    seen = _mapped(training, observed, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).repartition(6, F.floor(F.col("code") / CLASSES)).checkpoint()
+    # At most CLASSES ** 4 rows, however large the corpus: a few tasks read them, each of which sends one gradient.
+    seen = _mapped(training, observed, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    seen = seen.repartition(F.floor(F.col("code") / CLASSES)).sortWithinPartitions("code").checkpoint().coalesce(GRADIENTS)
     total = seen.agg(F.sum("n")).first()[0] or 1
     weights, speed, scale = np.zeros((BUCKETS, CLASSES)), np.zeros((BUCKETS, CLASSES)), np.zeros((BUCKETS, CLASSES))
     for step in range(1, ROUNDS + 1):
