@@ -11,6 +11,7 @@ cosine; a text too far from all centroids is rejected.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -105,25 +106,30 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
         out = [row.astype(np.float16).tobytes() for part in portions(raw_texts(column)) for row in np.log1p(ngram_counts(part))]
         return pa.array(out, pa.binary())
 
-    found = sampled.select("l", counted("t").alias("x")).toArrow()
-    names = np.array(found.column("l").to_pylist())
-    x = np.empty((len(names), DIMENSIONS), np.float32)
-    for row, packed in enumerate(found.column("x")):
-        x[row] = np.frombuffer(packed.as_buffer(), np.float16)
-    del found  # the driver holds the sample once
-    pa.default_memory_pool().release_unused()
-    idf = (np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))) + 1).astype(np.float32)
-    x *= idf
-    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
-    centres, owners = [], []
-    for i, name in enumerate(languages):
-        own = x[(names == name) & (x.any(1))]
-        if len(own):
-            centres.append(_clusters(own, centroids))
-            owners += [i] * len(centres[-1])
-    if not centres:
-        return LanguageModel((), idf, np.zeros((1, DIMENSIONS), np.float32), np.zeros(1, int), min_score)
-    return LanguageModel(languages, idf, np.vstack(centres), np.array(owners), min_score)
+    def clustered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The weights (under a null language), then every language's centroids."""
+        found = [b for b in batches if len(b)]
+        if not found:
+            return
+        sample = pa.Table.from_batches(found).sort_by("k")
+        names = np.array(sample.column("l").to_pylist())
+        x = np.frombuffer(b"".join(sample.column("x").to_pylist()), np.float16).reshape(-1, DIMENSIONS).astype(np.float32)
+        idf = (np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))) + 1).astype(np.float32)
+        x = _unit(x * idf)
+        rows = [(None, idf)]
+        for name in languages:
+            own = x[(names == name) & x.any(1)]
+            rows += [(name, c) for c in _clusters(own, centroids)] if len(own) else []
+        yield pa.RecordBatch.from_pydict({"l": pa.array([r[0] for r in rows], pa.string()), "x": [r[1].astype(np.float32).tobytes() for r in rows]})
+
+    # The sample is bounded, so one task fits it; only centroids reach Spark's driver.
+    sample = sampled.select(F.xxhash64("k").alias("k"), "l", counted("t").alias("x")).repartition(1)
+    found = sample.mapInArrow(clustered, "l string, x binary").toArrow()
+    vectors = np.frombuffer(b"".join(found.column("x").to_pylist()), np.float32).reshape(-1, DIMENSIONS)
+    owners = [languages.index(name) for name in found.column("l").to_pylist()[1:]]
+    if not owners:
+        return LanguageModel((), np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32), np.zeros(1, int), min_score)
+    return LanguageModel(languages, vectors[0], vectors[1:], np.array(owners), min_score)
 
 
 def language(model: LanguageModel, text: str | Column = "text") -> Column:
