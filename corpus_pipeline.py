@@ -32,8 +32,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    dropped = minhash.near_duplicates(docs).where("NOT kept").select("doc_id")
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    The ids to drop are written first: Spark then knows their size, and shuffles the
+    texts for the join only if the ids are too many to broadcast.
+    """
+    table = f"{checkpoint_dir(spark)}/duplicates-{uuid.uuid4()}"
+    minhash.near_duplicates(docs).where("NOT kept").select("doc_id").write.parquet(table)
+    dropped = spark.read.parquet(table)
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
