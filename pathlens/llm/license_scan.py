@@ -45,8 +45,11 @@ NOTICES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "proprietary": ["All rights reserved.", "Copyright. All rights reserved. Unauthorized copying is prohibited."],
 }
-#: What a passage must mention to be compared, and the names of licence files.
+#: What a passage must mention to be compared.
 MENTION = re.compile(r"licen[cs]e|all rights reserved|permission is hereby|redistribution and use|free software", re.IGNORECASE)
+#: Paragraphs with more characters are compared by their lines only.
+LONGEST_NOTICE = 4096
+#: Names of licence files.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 TERM = re.compile(r"\w+(?:[.-]\w+)*")
 
@@ -100,9 +103,12 @@ def passages(text: str) -> list[str]:
         start, end = text.rfind("\n", 0, m.start()) + 1, text.find("\n", m.end())
         seen = end = len(text) if end < 0 else end
         out.append(text[start:end])
-        top, bottom = text.rfind("\n\n", 0, start + 1) + 1, text.find("\n\n", end)
-        paragraph = text[top : bottom if bottom >= 0 else len(text)]
-        if len(paragraph) > end - start and len(paragraph) <= 4 * 1024:  # no known notice is longer
+        low, high = max(0, start - LONGEST_NOTICE), end + LONGEST_NOTICE
+        top, bottom = text.rfind("\n\n", low, start + 1), text.find("\n\n", end, high)
+        if (top < 0 < low) or (bottom < 0 and high < len(text)):
+            continue  # longer than any notice
+        paragraph = text[top + 1 : bottom if bottom >= 0 else len(text)]
+        if end - start < len(paragraph) <= LONGEST_NOTICE:
             out.append(paragraph)
     return out
 
