@@ -1,5 +1,7 @@
 """Plan shape: filters reach the scan, columns are pruned, no Python on core paths."""
 
+from collections import Counter
+
 from pathlens.plans import jobs
 
 
@@ -50,3 +52,21 @@ def test_hit_table_prunes_date_partitions(spark, data_root):
         funnel.visit_step_flags(funnel.visit_step_counts(cohort.cohort_hits(jobs.load_inputs(spark, d), with_rank=False)))
     )
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_hot_client_is_split_where_dimensions_are_too_large_to_broadcast(spark, data_root):
+    d = str(data_root / "sf0.01")
+    large = spark.newSession()
+    for key, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }.items():
+        large.conf.set(key, value)
+    for job in (jobs.visit_step_counts, jobs.cohort_hits):
+        split = job(large, d)
+        rows = split.collect()
+        assert "SortMergeJoin(skew=true)" in plan_of(split), job.__name__
+        assert Counter(rows) == Counter(job(spark, d).collect())
