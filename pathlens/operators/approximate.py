@@ -1,7 +1,7 @@
 """Fast estimates for previews and monitoring: sketches, samples, bootstrap.
 
 The distinct counts and quantiles use Spark's mergeable sketches
-(HyperLogLog++ and the Greenwald-Khanna summary behind ``percentile_approx``),
+(HyperLogLog and the Greenwald-Khanna summary behind ``percentile_approx``),
 which aggregate partially on every executor. The client sample keeps a fixed
 share of clients by a hash of ``client_id``, so all tables of a client stay
 together and reruns pick the same clients.
@@ -24,12 +24,13 @@ from pathlens.spec import DEFAULT_SPEC, FunnelSpec
 _SAMPLE_BUCKETS = 1_000_000
 
 
-def approx_daily_distinct_visitors(cohort: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct visitors and visits per day and arm (HyperLogLog++)."""
-    return cohort.groupBy("dte", "variation").agg(
-        F.approx_count_distinct("visitor_id", rsd).alias("visitors"),
-        F.approx_count_distinct("visit_id", rsd).alias("visits"),
-    )
+def approx_daily_distinct_visitors(cohort: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct visitors and visits per day and arm (HyperLogLog sketches, near-exact for small counts)."""
+
+    def distinct(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(log_buckets)))
+
+    return cohort.groupBy("dte", "variation").agg(distinct("visitor_id").alias("visitors"), distinct("visit_id").alias("visits"))
 
 
 def heavy_visitors(inputs: Inputs, share: float = 0.005) -> DataFrame:

@@ -12,7 +12,7 @@ from tests.compare import duckdb_rows
 STEPS = ["start", "step_1", "step_2", "step_3", "confirm"]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_daily_distinct_within_five_percent(spark, data_root, folder):
     d = str(data_root / folder)
     sql = cohort.with_cohort_ctes(
