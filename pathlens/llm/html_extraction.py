@@ -5,7 +5,8 @@ text blocks. Paths and texts are tokens. Tokens of one host that occur the same
 of times in the same pages form an equivalence class. A class that holds at least two
 tokens, one of them a path, over enough pages, belongs to the host's template; classes
 nest as their paths do. Texts in such a class come from the template and not from the
-author. What the template leaves open are slots: the main ones are those inside its
+author, if the rest of their pages differs: captures of one page share all their texts,
+which are no template for that. What the template leaves open are slots: the main ones are those inside its
 article element, where it has one, else all that lie in no menu, notice, form or
 similar element. A page that doesn't follow its host's template is read by its own
 elements.
@@ -13,6 +14,7 @@ elements.
 
 from __future__ import annotations
 
+import heapq
 import html
 import re
 from collections import Counter
@@ -160,21 +162,27 @@ def _main_elements(elements: Iterable[Element]) -> set[str]:
     return {p for p in paths if not any(p.startswith(f"{q}/") for q in paths)}
 
 
-TOKEN = T.StructType([T.StructField("token", T.StringType()), T.StructField("times", T.IntegerType()), T.StructField("role", T.StringType())])
+TOKEN = T.StructType([T.StructField("token", T.StringType()), T.StructField("times", T.IntegerType()), T.StructField("role", T.StringType()), T.StructField("rest", T.LongType())])
 
 
 @F.arrow_udf(T.ArrayType(TOKEN))
 def page_tokens(column: pa.Array) -> pa.Array:
-    """Tokens of each page with their number in it; the role is text, main (holds the article) or path."""
+    """Tokens of each page with their number in it; the role is text, main (holds the article) or path.
+
+    ``rest`` stands for what else a text's page says: the hash of its longest other text.
+    """
     out = []
     for page in column.to_pylist():
         found, elements = blocks(page or "")
         main = _main_elements(elements)
-        counts = Counter((_text_token(b), "text") for b in found if not main and not b.aside)
+        open_texts = [b for b in found if not main and not b.aside]
+        longest = [*heapq.nlargest(2, {b.text for b in open_texts}, key=lambda t: (len(t), t)), "", ""]
+        rests = [xxhash.xxh64_intdigest(t) >> 1 for t in longest]
+        counts = Counter((_text_token(b), "text", rests[b.text == longest[0]]) for b in open_texts)
         for e, n in elements.items():
-            counts[e.path, "main" if e.path in main and not e.aside else "path"] += n
-        out.append([{"token": t, "times": n, "role": role} for (t, role), n in counts.items()])
-    return pa.array(out, pa.list_(pa.struct([("token", pa.string()), ("times", pa.int32()), ("role", pa.string())])))
+            counts[e.path, "main" if e.path in main and not e.aside else "path", None] += n
+        out.append([{"token": t, "times": n, "role": role, "rest": rest} for (t, role, rest), n in counts.items()])
+    return pa.array(out, pa.list_(pa.struct([("token", pa.string()), ("times", pa.int32()), ("role", pa.string()), ("rest", pa.int64())])))
 
 
 @F.arrow_udf(T.StringType())
@@ -198,11 +206,14 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     """Template of each host: paths of its main slots and tokens of its fixed texts.
 
     ``pages`` has page_id, host and html. Equal occurrence vectors are recognised by
-    one hash per token, folded over pages, so no host is gathered in one task.
+    one hash per token, folded over pages, so no host is gathered in one task. A text is
+    fixed only if it recurs beside ``MIN_PAGES`` different texts, however many pages have it.
     """
     tokens = pages.select("host", "page_id", F.explode(page_tokens("html")).alias("t")).select("host", "page_id", "t.*")
-    vectors = tokens.groupBy("host", "token", "role").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"))
-    classes = vectors.where(F.col("pages") >= MIN_PAGES).groupBy("host", "pages", "vector").agg(
+    beside = tokens.groupBy("host", "token", "role", "rest").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"))
+    vectors = beside.groupBy("host", "token", "role").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.count("*").alias("rests"))
+    recurring = vectors.where((F.col("pages") >= MIN_PAGES) & ((F.col("role") != "text") | (F.col("rests") >= MIN_PAGES)))
+    classes = recurring.groupBy("host", "pages", "vector").agg(
         F.collect_list(F.when(F.col("role") == "main", F.col("token"))).alias("slots"),
         F.collect_list(F.when(F.col("role") == "text", F.col("token"))).alias("texts"),
         F.count("*").alias("size"),

@@ -79,6 +79,16 @@ def test_main_text(spark):
     assert found[20].text == found[21].text == "" and found[3].n_chars == len(found[3].text)
 
 
+def test_captures_of_one_page_keep_their_text(spark):
+    copy = '<html><body><div id="top">Welcome to our site</div><div class="copied"><p>A story told once</p><p>and captured often.</p></div></body></html>'
+    rows = [(i, "https://a.example/x", copy) for i in range(12)]  # a host with nothing else
+    rows += [(20 + i, "https://b.example/x", copy if i < 12 else SOUP.format(n=i)) for i in range(24)]
+    found = {r.page_id: r.text for r in html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all("A story told once\nand captured often." in found[i] for i in range(12))
+    assert all(found[20 + i] == "A story told once\nand captured often." for i in range(12))
+    assert all(found[20 + i] == f"Story {i} begins\nand ends {i}." for i in range(12, 24))
+
+
 @pytest.mark.parametrize("day, blocked", [(1, False), (2, True), (4, False), (6, True)])
 def test_list_entries_hold_for_their_time(spark, day, blocked):
     at = lambda d: dt.datetime(2024, 1, d)
