@@ -7,9 +7,11 @@ tokens, one of them a path, over enough pages, belongs to the host's template; c
 nest as their paths do. Texts in such a class come from the template and not from the
 author, if the rest of their pages differs: captures of one page share all their texts,
 which are no template for that. What the template leaves open are slots: the main ones are those inside its
-article element, where it has one, else all that lie in no menu, notice, form or
-similar element. A page that doesn't follow its host's template is read by its own
-elements.
+article element, where it has one, else all of the page. Template texts are left out
+there too, whatever their elements are called. Slots whose texts differ from page to page
+without being the author's, such as comments, are known by the tags and names of their
+elements, and so is all furniture of hosts with too few pages for a template. A page that
+doesn't follow its host's template is read by its own elements.
 """
 
 from __future__ import annotations
@@ -162,6 +164,13 @@ def _main_elements(elements: Iterable[Element]) -> set[str]:
     return {p for p in paths if not any(p.startswith(f"{q}/") for q in paths)}
 
 
+def _within(found: list[Block], main: set[str]) -> list[Block]:
+    """Blocks inside the main elements, or anywhere if there are none, that no menu, notice or the like holds."""
+    if not main:
+        return [b for b in found if not b.aside]
+    return [b for b in found if b.level and not b.aside and any(b.path[: len(m) + 1] in (m, f"{m}/") for m in main)]
+
+
 TOKEN = T.StructType([T.StructField("token", T.StringType()), T.StructField("times", T.IntegerType()), T.StructField("role", T.StringType()), T.StructField("rest", T.LongType())])
 
 
@@ -175,7 +184,7 @@ def page_tokens(column: pa.Array) -> pa.Array:
     for page in column.to_pylist():
         found, elements = blocks(page or "")
         main = _main_elements(elements)
-        open_texts = [b for b in found if not main and not b.aside]
+        open_texts = _within(found, main)
         longest = [*heapq.nlargest(2, {b.text for b in open_texts}, key=lambda t: (len(t), t)), "", ""]
         rests = [xxhash.xxh64_intdigest(t) >> 1 for t in longest]
         counts = Counter((_text_token(b), "text", rests[b.text == longest[0]]) for b in open_texts)
@@ -193,11 +202,8 @@ def main_text(column: pa.Array, slots: pa.Array, texts: pa.Array) -> pa.Array:
         found, elements = blocks(page or "")
         own = _main_elements(elements)
         main = own & set(main or ()) or own
-        if main:
-            kept = [b for b in found if b.level and not b.aside and any(b.path[: len(m) + 1] in (m, f"{m}/") for m in main)]
-        else:
-            fixed = set(fixed or ())
-            kept = [b for b in found if not b.aside and not b.linked and _text_token(b) not in fixed]
+        fixed = set(fixed or ())
+        kept = [b for b in _within(found, main) if (main or not b.linked) and not (fixed and _text_token(b) in fixed)]
         out.append("\n".join(b.text for b in kept))
     return pa.array(out, pa.string())
 

@@ -89,6 +89,16 @@ def test_captures_of_one_page_keep_their_text(spark):
     assert all(found[20 + i] == f"Story {i} begins\nand ends {i}." for i in range(12, 24))
 
 
+def test_template_texts_inside_articles_are_left_out(spark):
+    page = '<html><body><article><h1>Title {n}</h1><div class="zone-a">Try our new phone plan today</div><p>Story number {n} begins here and goes on.</p>{more}</article></body></html>'
+    more = '<div class="zone-b">Prices may vary</div>'
+    rows = [(i, "https://a.example/x", page.format(n=i, more=more if i % 2 else "")) for i in range(20)]
+    rows += [(20, "https://b.example/x", page.format(n=20, more=""))]  # too few pages for a template
+    found = {r.page_id: r.text for r in html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Title {i}\nStory number {i} begins here and goes on." for i in range(20))
+    assert found[20] == "Title 20\nTry our new phone plan today\nStory number 20 begins here and goes on."
+
+
 @pytest.mark.parametrize("day, blocked", [(1, False), (2, True), (4, False), (6, True)])
 def test_list_entries_hold_for_their_time(spark, day, blocked):
     at = lambda d: dt.datetime(2024, 1, d)
