@@ -1,14 +1,17 @@
 """Licences of files: from their own notices, else from the nearest directory above.
 
 Passages that speak of a licence are compared with known notices by the cosine of
-sparse TF-IDF vectors. A file without a notice of its own inherits what a licence file
+sparse TF-IDF vectors: around every mention its sentence, line and paragraph, and for
+each notice the words that stand where the notice would. A file without a notice of its own inherits what a licence file
 in its directory says, or in the nearest directory above that has one.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 
 from pathlens.llm.tokens import raw_texts
 
+#: The licence of files that grant nothing. Free licences say "all rights reserved" too, so any other notice goes first.
+RESERVED = "proprietary"
 #: Notices by SPDX identifier, as their licences word them, with common short forms.
 NOTICES = {
     "Apache-2.0": [
@@ -46,16 +51,39 @@ NOTICES = {
     "proprietary": ["All rights reserved.", "Copyright. All rights reserved. Unauthorized copying is prohibited."],
 }
 #: What a passage must mention to be compared.
-MENTION = re.compile(r"licen[cs]e|all rights reserved|permission is hereby|redistribution and use|free software", re.IGNORECASE)
+MENTION = re.compile(r"licen[cs]e|all rights reserved|permission is hereby|permission to use|redistribution and use|free software|free and unencumbered|eclipse public|\bcc[ -]by|\bcc0", re.IGNORECASE)
+#: One of these is in every such mention in lower case; looking for them is much faster.
+HINTS = ("licen", "all rights reserved", "permission", "redistribution and use", "free software", "free and unencumbered", "eclipse public", "cc by", "cc-by", "cc0")
 #: Paragraphs with more characters are compared by their lines only.
 LONGEST_NOTICE = 4096
 #: Names of licence files.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
 TERM = re.compile(r"\w+(?:[.-]\w+)*")
 
 
-def _terms(text: str) -> Counter[str]:
-    return Counter(TERM.findall(text.lower()))
+#: Words that tell licences with much the same wording apart, by the part of a term that says so.
+VARIANTS = {w: w for w in "apache mit isc mozilla eclipse boost affero lesser noncommercial sharealike noderivatives endorse".split()} | {"agpl": "affero", "lgpl": "lesser"}
+JOINED_VARIANTS = {"nc": "noncommercial", "sa": "sharealike", "nd": "noderivatives"}
+VERSION = re.compile(r"v?(\d+(?:\.\d+)?)")
+#: Cosines that differ by no more than this are told apart by how much of a notice is there.
+CLOSE = 0.05
+
+
+def _terms(text: str) -> list[str]:
+    return TERM.findall(text.lower())
+
+
+def _marks(words: Sequence[str]) -> frozenset[str]:
+    """Variants and versions that a passage names."""
+    found = set()
+    for before, word in zip(["", *words], words):
+        parts = word.split("-")
+        found |= {VARIANTS[p] for p in parts if p in VARIANTS}
+        found |= {JOINED_VARIANTS[p] for p in parts if len(parts) > 1 and p in JOINED_VARIANTS}
+        versions = [VERSION.fullmatch(p) for p in parts]
+        found |= {v[1].removesuffix(".0") for v in versions if v and ("." in v[1] or before in ("version", "v"))}
+    return frozenset(found)
 
 
 @dataclass(frozen=True)
@@ -66,10 +94,15 @@ class NoticeIndex:
     terms: dict[str, int]
     idf: np.ndarray
     vectors: np.ndarray
+    lengths: list[int]
+    marks: list[frozenset[str]]
+    mentions: list[list[int]]
 
     @classmethod
     def of(cls, notices: dict[str, list[str]]) -> NoticeIndex:
-        names, counts = zip(*[(name, _terms(text)) for name, texts in sorted(notices.items()) for text in texts])
+        names, texts = zip(*[(name, text) for name, own in sorted(notices.items()) for text in own])
+        words = [_terms(text) for text in texts]
+        counts = [Counter(w) for w in words]
         terms = {t: i for i, t in enumerate(sorted(set().union(*counts)))}
         weights = np.zeros((len(names), len(terms)))
         for row, own in enumerate(counts):
@@ -77,25 +110,66 @@ class NoticeIndex:
                 weights[row, terms[term]] = n
         idf = np.log((1 + len(names)) / (1 + (weights > 0).sum(0))) + 1
         weights *= idf
-        return cls(list(names), terms, idf, weights / np.linalg.norm(weights, axis=1, keepdims=True))
+        mentions = [sorted({len(_terms(text[: m.start() + 1])) - 1 for m in MENTION.finditer(text)}) for text in texts]
+        return cls(list(names), terms, idf, weights / np.linalg.norm(weights, axis=1, keepdims=True), [len(w) for w in words], [_marks(w) for w in words], mentions)
 
-    def best(self, passage: str) -> tuple[float, str]:
-        """The nearest notice; terms that no notice has count as rare ones."""
+    def cosines(self, words: Sequence[str], rows: slice = slice(None)) -> np.ndarray:
+        """Nearness to the notices; terms that no notice has count as rare ones."""
         vector, other = np.zeros(len(self.terms)), 0.0
-        for term, n in _terms(passage).items():
+        for term, n in Counter(words).items():
             at = self.terms.get(term)
             if at is None:
                 other += (n * self.idf.max()) ** 2
             else:
                 vector[at] = n * self.idf[at]
-        cosines = self.vectors @ vector / max(1e-12, np.sqrt(vector @ vector + other))
-        at = int(cosines.argmax())
-        return float(cosines[at]), self.names[at]
+        return self.vectors[rows] @ vector / max(1e-12, np.sqrt(vector @ vector + other))
+
+    def windows(self, text: str, min_score: float) -> Iterator[tuple[float, int]]:
+        """Each notice's nearness to the words in its place around every mention, where it can reach ``min_score``."""
+        found = list(TERM.finditer(text))
+        words, starts = [m.group().lower() for m in found], [m.start() for m in found]
+        reach, seen = max(self.lengths), set()
+        for m in MENTION.finditer(text):
+            at = bisect_right(starts, m.start()) - 1
+            low = max(0, at - reach)
+            near = tuple(words[low : at + reach])
+            if (near, at - low) in seen:
+                continue
+            seen.add((near, at - low))
+            present = np.zeros(len(self.terms))
+            present[[self.terms[t] for t in set(near) if t in self.terms]] = 1
+            # No cosine exceeds the length of the notice's vector over the terms at hand.
+            for row in np.flatnonzero(self.vectors**2 @ present >= min_score**2 - 1e-9):
+                for place in self.mentions[row]:
+                    own = near[max(0, at - low - place) : max(0, at - low - place + self.lengths[row])]
+                    if _marks(own) == self.marks[row]:
+                        yield float(self.cosines(own, slice(row, row + 1))[0]), int(row)
+
+    def nearest(self, text: str, min_score: float) -> tuple[float | None, str | None]:
+        """Score and licence of the clearest notice in a text, of the same variant and version."""
+        lowered = text.lower()
+        if not any(hint in lowered for hint in HINTS) or not MENTION.search(text):
+            return None, None
+        found = [(score, row) for score, row in self.windows(text, min_score) if score >= min_score]
+        for passage in passages(text):
+            words = _terms(passage)
+            own, cosines = _marks(words), self.cosines(words)
+            found += [(float(cosines[row]), int(row)) for row in np.flatnonzero(cosines >= min_score) if self.marks[row] == own]
+        found = [f for f in found if self.names[f[1]] != RESERVED] or found
+        if not found:
+            return None, None
+        top = max(found)[0]
+        score, row = max((f for f in found if f[0] >= top - CLOSE), key=lambda f: (self.lengths[f[1]], f))
+        return score, self.names[row]
 
 
 def passages(text: str) -> list[str]:
-    """Lines that mention a licence, each also joined with the rest of its paragraph."""
+    """Sentences and lines that mention a licence, each line also joined with the rest of its paragraph."""
     out = []
+    for m in MENTION.finditer(text):
+        before, after = text[max(0, m.start() - LONGEST_NOTICE) : m.start()], text[m.start() : m.end() + LONGEST_NOTICE]
+        out.append(SENTENCE_END.split(before)[-1] + SENTENCE_END.split(after, maxsplit=1)[0])
+    out = list(dict.fromkeys(out))
     seen = -1
     for m in MENTION.finditer(text):
         if m.start() < seen:
@@ -119,9 +193,8 @@ def own_license(notices: dict[str, list[str]], text: str | Column = "text", min_
 
     @F.arrow_udf("license string, score double")
     def scanned(column: pa.Array) -> pa.Array:
-        found = [max(map(index.best, passages(t.decode())), default=(0.0, "")) for t in raw_texts(column)]
-        good = [(name, score) if score >= min_score else (None, None) for score, name in found]
-        return pa.StructArray.from_arrays([pa.array([g[0] for g in good], pa.string()), pa.array([g[1] for g in good], pa.float64())], ["license", "score"])
+        found = [index.nearest(t.decode(), min_score) for t in raw_texts(column)]
+        return pa.StructArray.from_arrays([pa.array([f[1] for f in found], pa.string()), pa.array([f[0] for f in found], pa.float64())], ["license", "score"])
 
     return scanned(text)
 

@@ -134,3 +134,20 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         "LICENSE": ("MIT", None), "a/b/COPYING": ("proprietary", None), "a/x.txt": ("MIT", ""), "a/b/c/y.txt": ("proprietary", "a/b"),
         "a/b/z.txt": ("Apache-2.0", None), None: (None, None), "q/w.txt": ("MIT", ""),
     }
+
+
+#: Notices between other words, as they stand in files.
+WITHIN = {
+    "This is the tool of the harbour office. Licensed under the Apache License, Version 2.0. It counts the boats of every day.": "Apache-2.0",
+    "It sorts letters by weight and street. Released under the MIT License. Write to the office about mistakes.": "MIT",
+    "Copyright 2015 The Example Authors. All rights reserved.": "proprietary",
+    "boats and letters " * 5000 + "Released under the MIT License. " + "letters and boats " * 5000: "MIT",
+    "A licence is a permission. Whoever needs a licence asks for one. This one is licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    "Whoever drives a boat needs a license from the harbour office.": None,
+}
+
+
+@pytest.mark.parametrize("texts", [WITHIN], ids=["within"])
+def test_licence_of_a_notice(spark, texts):
+    found = license_scan.scan_licenses(spark.createDataFrame([(f"{i}.txt", t) for i, t in enumerate(texts)], "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {f"{i}.txt": name for i, name in enumerate(texts.values())}
