@@ -23,33 +23,86 @@ from pathlens.llm.tokens import raw_texts
 
 #: The licence of files that grant nothing. Free licences say "all rights reserved" too, so any other notice goes first.
 RESERVED = "proprietary"
-#: Notices by SPDX identifier, as their licences word them, with common short forms.
-NOTICES = {
+#: Names of licences in running text, by SPDX identifier.
+TITLES = {
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "GPL-2.0": ["GNU General Public License, version 2"],
+    "GPL-3.0": ["GNU General Public License, version 3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "CC0-1.0": ["Creative Commons Zero 1.0 Universal License", "CC0 1.0"],
+    **{
+        f"CC-{short}-4.0": [f"Creative Commons {name} 4.0 International License", f"CC {short} 4.0"]
+        for short, name in {
+            "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+        }.items()
+    },
+}
+_GNU = "under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+_GNU_FILE = "Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    " 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+#: Headers of files and openings of licence files, as the licences word them.
+WORDINGS = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0',
-        "SPDX-License-Identifier: Apache-2.0",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
     ],
     "MIT": [
-        "Released under the MIT License.",
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software',
-        "SPDX-License-Identifier: MIT",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-        "SPDX-License-Identifier: GPL-3.0-only",
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "BSD-2-Clause": [_BSD + " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"],
     "BSD-3-Clause": [
+        _BSD + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license",
-        "SPDX-License-Identifier: BSD-3-Clause",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    **{f"GPL-{v}.0": ["This program is free software; you can redistribute it and/or modify it " + _GNU.format("General Public License", v)] for v in "23"},
+    **{f"LGPL-{v}": ["This library is free software; you can redistribute it and/or modify it " + _GNU.format("Lesser General Public License", v.removesuffix(".0"))] for v in ("2.1", "3.0")},
+    "AGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it " + _GNU.format("Affero General Public License", 3),
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 " + _GNU_FILE,
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0 1. Definitions",
+    ],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003 Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "proprietary": ["All rights reserved.", "Copyright. All rights reserved. Unauthorized copying is prohibited."],
 }
+WORDINGS["GPL-2.0"].append("GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 " + _GNU_FILE)
+WORDINGS["GPL-3.0"].append("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 " + _GNU_FILE)
+WORDINGS["LGPL-2.1"].append("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 " + _GNU_FILE)
+WORDINGS["LGPL-3.0"].append("GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 " + _GNU_FILE)
+
+
+def _wordings(name: str) -> list[str]:
+    short = [f"{verb} under {'' if title.startswith('CC') else 'the '}{title}." for title in TITLES.get(name, []) for verb in ("Licensed", "Released", "This work is licensed")]
+    forms = [name, f"{name}-only", f"{name}-or-later"] if "GPL" in name else [name]
+    tags = [f"SPDX-License-Identifier: {form}" for form in forms if name != RESERVED]
+    return [*short, *tags, *WORDINGS.get(name, [])]
+
+
+#: Notices by SPDX identifier.
+NOTICES = {name: _wordings(name) for name in sorted(TITLES.keys() | WORDINGS.keys())}
 #: What a passage must mention to be compared.
 MENTION = re.compile(r"licen[cs]e|all rights reserved|permission is hereby|permission to use|redistribution and use|free software|free and unencumbered|eclipse public|\bcc[ -]by|\bcc0", re.IGNORECASE)
 #: One of these is in every such mention in lower case; looking for them is much faster.

@@ -145,9 +145,22 @@ WITHIN = {
     "A licence is a permission. Whoever needs a licence asks for one. This one is licensed under the Apache License, Version 2.0.": "Apache-2.0",
     "Whoever drives a boat needs a license from the harbour office.": None,
 }
+#: Notices whose wording is close to that of other licences.
+VARIANTS = {
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.": "GPL-2.0",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "GPL-3.0",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.": "LGPL-2.1",
+    "This work is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "// SPDX-License-Identifier: AGPL-3.0-only": "AGPL-3.0",
+    "# SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+    "/* SPDX-License-Identifier: ISC */": "ISC",
+    "Copyright (c) 2015, A. All rights reserved.\n\n" + license_scan.WORDINGS["BSD-2-Clause"][0]: "BSD-2-Clause",
+    "Copyright (c) 2015, A. All rights reserved.\n\n" + license_scan.WORDINGS["BSD-3-Clause"][0]: "BSD-3-Clause",
+}
 
 
-@pytest.mark.parametrize("texts", [WITHIN], ids=["within"])
+@pytest.mark.parametrize("texts", [WITHIN, VARIANTS], ids=["within", "variants"])
 def test_licence_of_a_notice(spark, texts):
     found = license_scan.scan_licenses(spark.createDataFrame([(f"{i}.txt", t) for i, t in enumerate(texts)], "path string, text string"))
     assert {r.path: r.license for r in found.collect()} == {f"{i}.txt": name for i, name in enumerate(texts.values())}
