@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pathlens.llm import embedding_graph, html_extraction, language_id, maxent_lm, minhash, packing, quality_rules, sentence_pieces
+from pathlens.llm import byte_pairs, embedding_graph, html_extraction, importance, language_id, maxent_lm, merkle, minhash, packing, quality_rules, sentence_pieces
 from pathlens.llm.byte_bpe import ByteBpe
 
 
@@ -59,3 +60,27 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens."""
     encoder = ByteBpe.read(tokenizer_file("byte_bpe_50k.json"))
     return packing.pack(read(spark, data_dir, "documents"), encoder.encode)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle root and membership proof of every document, by language.
+
+    Every seventh document is verified with its length changed by one, to show that changes are found.
+    """
+    def leaf(n_chars: str | Column) -> Column:
+        return F.sha2(merkle.encoded_fields(["doc_id", "source", "lang", n_chars, "text"]).cast("binary"), 256)
+
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    tampered = F.col("n_chars") + F.when(changed, 1).otherwise(0)
+    return merkle.manifest(read(spark, data_dir, "documents"), "doc_id", "lang", leaf("n_chars"), leaf(tampered))
+
+
+def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes they decode to, to compare tokenizer versions."""
+    pairs = byte_pairs.BytePairs.read(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return byte_pairs.encoding_digests(byte_pairs.encode_documents(read(spark, data_dir, "documents"), pairs))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the benchmark's texts."""
+    return importance.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
