@@ -14,12 +14,13 @@ def abandoned_page_views(cohort: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) ->
     """Page views per client, arm and label in cohort visits with no confirm hit.
 
     A visit counts as confirmed when any cohort hit of its ``visit_id`` is a
-    ``confirm``; the exclusion follows ``NOT IN`` (see ``not_in``). Unknown and
-    NULL labels stay as groups; ``process_step_ct`` counts non-NULL visit ids.
+    ``confirm``. Hits without a visit id confirm nothing, and are kept only if no
+    visit is confirmed. Unknown and NULL labels stay as groups; ``process_step_ct``
+    counts non-NULL labels, so it is 0 for the NULL group.
     """
-    confirmed = cohort.where(F.col("process_step") == spec.steps[-1]).select("visit_id")
+    confirmed = cohort.where((F.col("process_step") == spec.steps[-1]) & F.col("visit_id").isNotNull()).select("visit_id")
     kept = not_in(cohort, "visit_id", confirmed, "visit_id")
-    return kept.groupBy("client_id", "variation", "process_step").agg(F.count("visit_id").alias("process_step_ct"))
+    return kept.groupBy("client_id", "variation", "process_step").agg(F.count("process_step").alias("process_step_ct"))
 
 
 def exit_step_of_abandoned_visits(cohort: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -93,9 +94,15 @@ def _sql():
     from pathlens.operators.cohort import with_cohort_ctes
 
     abandoned = with_cohort_ctes("""
-SELECT client_id, variation, process_step, COUNT(visit_id) AS process_step_ct
-FROM cohort
-WHERE visit_id NOT IN (SELECT visit_id FROM cohort WHERE process_step = 'confirm')
+, visits AS (
+    SELECT visit_id, BOOL_OR(process_step IS NOT DISTINCT FROM 'confirm') AS confirmed FROM cohort GROUP BY visit_id
+),
+open_visits AS (
+    SELECT visit_id FROM visits
+    WHERE CASE WHEN visit_id IS NULL THEN NOT EXISTS (FROM visits WHERE confirmed AND visit_id IS NOT NULL) ELSE NOT confirmed END
+)
+SELECT client_id, variation, process_step, COUNT(process_step) AS process_step_ct
+FROM cohort JOIN open_visits ON cohort.visit_id IS NOT DISTINCT FROM open_visits.visit_id
 GROUP BY ALL
 """)
     exits = with_cohort_ctes("""

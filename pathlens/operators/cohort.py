@@ -111,18 +111,22 @@ def not_in(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
 
     SQL's rule is kept: a NULL among the keys empties the result, and a NULL in
     ``column`` survives only when there are no keys at all. The match itself is
-    a ``left_anti`` join; the two NULL rules read two scalar counts of the keys,
-    so no key list is broadcast or collected.
+    a ``left_anti`` join; the NULL rules read one scalar from the keys, so no
+    key list is broadcast or collected.
     """
-    n_keys = keys.select(F.count(F.lit(1))).scalar()
-    n_null = keys.select(F.count_if(F.col(key).isNull())).scalar()
+    # 0 without keys, 1 with keys, 2 with a NULL among them.
+    state = keys.select(F.coalesce(F.max(F.when(F.col(key).isNull(), 2).otherwise(1)), F.lit(0))).scalar()
     kept = df.join(keys.where(F.col(key).isNotNull()).select(F.col(key).alias("_nk")), F.col(column) == F.col("_nk"), "left_anti")
-    return kept.where((n_keys == 0) | ((n_null == 0) & F.col(column).isNotNull()))
+    return kept.where(state <= F.when(F.col(column).isNull(), 0).otherwise(1))
 
 
 def cohort_hits_unshared(inputs: Inputs, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Cohort hits whose visitor was never seen with another client."""
-    shared = shared_visitors(period_hits(inputs.hit_parts, spec))
+    """Cohort hits whose visitor was never seen with another client.
+
+    A NULL visitor is nobody in particular: it is never shared, and its hits are
+    kept only if no visitor is.
+    """
+    shared = shared_visitors(period_hits(inputs.hit_parts, spec)).where(F.col("visitor_id").isNotNull())
     return not_in(cohort_hits(inputs, spec), "visitor_id", shared, "visitor_id")
 
 
@@ -202,6 +206,6 @@ def with_cohort_ctes(body: str) -> str:
 
 ENRICHED_HITS_SQL = with_cohort_ctes("SELECT * FROM enriched")
 COHORT_HITS_SQL = with_cohort_ctes("SELECT * FROM cohort")
-COHORT_HITS_UNSHARED_SQL = with_cohort_ctes("SELECT * FROM cohort WHERE visitor_id NOT IN (SELECT visitor_id FROM shared)")
+COHORT_HITS_UNSHARED_SQL = with_cohort_ctes("SELECT * FROM cohort WHERE visitor_id NOT IN (SELECT visitor_id FROM shared WHERE visitor_id IS NOT NULL)")
 SHARED_VISITORS_SQL = with_cohort_ctes("SELECT visitor_id FROM shared")
 SHARED_VISITOR_COUNT_SQL = with_cohort_ctes("SELECT COUNT(DISTINCT visitor_id) AS visitor_id_ct_dis FROM shared")

@@ -120,10 +120,24 @@ def test_abandoned_page_views(g):
     assert rows == [(1, "start", 1), (2, "help", 1), (2, "start", 1), (2, "step_1", 1), (8, "step_1", 1), (9, "start", 1)]
 
 
-def test_null_confirm_visit_empties_abandonment(spark):
-    extra = [(1, "d1", None, "confirm", datetime(2017, 3, 20, 10, 0, 0))]
-    g2 = golden_inputs(spark, extra_hits=extra)
-    assert abandonment.abandoned_page_views(cohort.cohort_hits(g2)).count() == 0
+def test_hits_without_a_visit_confirm_nothing(spark, g):
+    extra = [(1, "d1", None, "confirm", datetime(2017, 3, 20, 10, 0, 0)), (9, "d9", "m", None, datetime(2017, 3, 16, 17, 0, 5))]
+    found = {tuple(r) for r in abandonment.abandoned_page_views(cohort.cohort_hits(golden_inputs(spark, extra_hits=extra))).collect()}
+    assert found == {tuple(r) for r in abandonment.abandoned_page_views(cohort.cohort_hits(g)).collect()} | {(9, "Control", None, 0)}
+
+
+def test_unknown_visitors_are_not_shared(spark, g):
+    extra = [(c, None, "n", "start", datetime(2017, 3, 20, 10, 0, 0)) for c in (1, 2)]
+    assert cohort.cohort_hits_unshared(golden_inputs(spark, extra_hits=extra)).count() == cohort.cohort_hits_unshared(g).count() == 32
+    alone = {v: hits for v, hits in VISITS.items() if v != "j"}  # the only visit on another client's device
+    assert cohort.cohort_hits_unshared(golden_inputs(spark, visits=alone, extra_hits=extra)).count() == 40
+
+
+def test_not_in_keeps_the_rules_for_nulls(spark):
+    given = spark.createDataFrame([("a",), ("b",), (None,)], "v string")
+    for keys, want in (([], {"a", "b", None}), (["a"], {"b"}), (["a", None], set()), ([None], set())):
+        found = cohort.not_in(given, "v", spark.createDataFrame([(k,) for k in keys], "k string"), "k")
+        assert {r.v for r in found.collect()} == want
 
 
 def test_foreign_hit_breaks_path_not_funnel(spark, g):
