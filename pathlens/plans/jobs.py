@@ -15,10 +15,13 @@ from pathlens.operators import (
     experiment,
     funnel,
     graph,
+    journeys,
     models,
     moves,
+    outcomes,
     paths,
     quality,
+    robustness,
     sessions,
     summary,
 )
@@ -394,3 +397,32 @@ def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_first_vs_return_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period funnel per arm on clients' first active day against later days."""
     return funnel.funnel_first_vs_return_days(_flags(spark, data_dir))
+
+
+def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    hits = cohort.cohort_hits(load_inputs(spark, data_dir))
+    return outcomes.experiment_scorecard(funnel.visit_step_flags(funnel.visit_step_counts(hits)), paths.path_prefixes(hits))
+
+
+def completion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.completion_curve(_flags(spark, data_dir))
+
+
+def adjusted_completion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.adjusted_completion_lift(_flags(spark, data_dir))
+
+
+def lift_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.lift_by_phase(load_inputs(spark, data_dir))
+
+
+def readout_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return robustness.readout_robustness(load_inputs(spark, data_dir))
+
+
+def visit_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.visit_paths(cohort.cohort_hits(load_inputs(spark, data_dir), with_rank=False))
+
+
+def client_journeys(spark: SparkSession, data_dir: str, client_id: int | None = None) -> DataFrame:
+    return journeys.client_journeys(load_inputs(spark, data_dir), client_id=client_id)

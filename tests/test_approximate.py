@@ -66,7 +66,7 @@ def test_completion_quantiles(spark, data_root):
     d = str(data_root / "sf0.01")
     from pathlens.operators import paths
 
-    _, rows = duckdb_rows(d, paths._PATHS_CTES + " SELECT variation, seconds FROM durations WHERE confirm_time IS NOT NULL")
+    _, rows = duckdb_rows(d, paths.PATHS_CTES_SQL + " SELECT variation, seconds FROM durations WHERE confirm_time IS NOT NULL")
     for r in jobs.approx_completion_time_quantiles(spark, d).collect():
         vals = [s for v, s in rows if v == r.variation]
         assert r.paths == len(vals)
