@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathlens.llm.tokens import raw_texts
+from pathlens.llm.tokens import texts_in
 from pathlens.session import checkpoint_dir
 
 #: A to Z are lower-cased first, so words hold a to z, digits and everything beyond ASCII.
@@ -57,7 +57,7 @@ def bucket_counts(texts: DataFrame, text: str, max_words: int, buckets: int) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for one in raw_texts(batch.column(0)):
+            for one in texts_in(batch.column(0)):
                 for found in feature_buckets(one, max_words, buckets):
                     total += np.bincount(found, minlength=buckets)
         used = np.flatnonzero(total)
@@ -87,7 +87,7 @@ def weighed(gains: np.ndarray, text: str | Column = "text", max_words: int = 1)
     @F.arrow_udf("n_words long, n_features long, weight long")
     def weigh(column: pa.Array) -> pa.Array:
         rows = np.zeros((3, len(column)), np.int64)
-        for i, one in enumerate(raw_texts(column)):
+        for i, one in enumerate(texts_in(column)):
             for k, found in enumerate(feature_buckets(one, max_words, len(gains))):
                 rows[:, i] += len(found) if k % max_words == 0 else 0, len(found), gains[found].sum()
         return pa.StructArray.from_arrays([pa.array(r) for r in rows], ["n_words", "n_features", "weight"])

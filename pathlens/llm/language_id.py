@@ -5,25 +5,35 @@ edges kept), weighted by 1 + log count and inverse document frequency and scaled
 to length 1. Every language has several centroids, found by spherical k-means
 over its training texts, so that different registers of one language need not
 share one average. A text takes the language of the centroid with the largest
-cosine; a text too far from all centroids is rejected.
+cosine.
+
+A text too far from its centroid is rejected. How far is too far is learned for every
+centroid and length of text, from labelled texts that were not fitted and from pieces
+of them: a short text has few n-grams and is never close to an average.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pathlens.llm.tokens import portions, raw_texts
+from pathlens.llm.tokens import portions, texts_in
 
 UNDETERMINED = "und"
 DIMENSIONS = 8192
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
+#: Lengths, in characters, of the pieces that show how close short texts come.
+PIECES = (16, 64, 256, 1024)
+#: Texts of one length class have up to twice as many distinct n-grams as its shortest; there are so many classes.
+LENGTHS = 8
+#: A text is rejected if it is this much less alike than the least alike texts seen.
+MARGIN = 0.6
 
 #: Bytes as features see them: A to Z in lower case, other ASCII than letters as space.
 LETTERS = np.full(256, 0x20, np.uint32)
@@ -46,6 +56,27 @@ def ngram_counts(raw: list[bytes]) -> np.ndarray:
     return out
 
 
+def length_classes(counts: np.ndarray) -> np.ndarray:
+    """Class of each text's length, by its distinct n-grams, so that repeating words lengthens nothing; -1 under about eight letters."""
+    return np.clip(np.floor(np.log2(np.count_nonzero(counts, axis=1) / 24 + 1e-9)), -1, LENGTHS - 1).astype(int)
+
+
+def rejection_limits(cosines: np.ndarray, nearest: np.ndarray, lengths: np.ndarray, centroids: int) -> np.ndarray:
+    """Smallest cosine that each centroid accepts, per length class; 0 for the shortest texts, which come last.
+
+    A centroid that was nearest to few texts of a length takes the limit of all centroids.
+    Cosines grow with length, so longer texts than were seen take the limit below theirs.
+    """
+    limits = np.zeros((centroids, LENGTHS + 1))
+    for size in range(LENGTHS):
+        every = cosines[lengths == size]
+        for c in range(centroids):
+            own = cosines[(lengths == size) & (nearest == c)]
+            own = own if len(own) >= 20 else every
+            limits[c, size] = max(0.0, MARGIN * min(own.min(), own.mean() - 2 * own.std())) if len(own) else limits[c, size - 1]
+    return limits
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     norm = np.linalg.norm(x, axis=1, keepdims=True)
     return np.divide(x, norm, out=np.zeros_like(x), where=norm > 0)
@@ -71,84 +102,104 @@ class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray
     owners: np.ndarray
-    min_score: float
+    limits: np.ndarray
+
+    @classmethod
+    def unknowing(cls) -> LanguageModel:
+        return cls((), np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32), np.zeros(1, int), np.zeros((1, LENGTHS + 1)))
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         weights = np.log1p(counts) * self.idf
         return _unit(weights)
 
-    def predict(self, raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the language and the cosine of its nearest centroid, per text."""
-        cosines = self.vectors(ngram_counts(raw)) @ self.centroids.T
+    def predict(self, raw: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the language, cosine of the nearest centroid and whether that is too far, per text."""
+        counts = ngram_counts(raw)
+        cosines = self.vectors(counts) @ self.centroids.T
         best = cosines.argmax(1)
-        return self.owners[best], cosines[np.arange(len(raw)), best].clip(0, 1)
+        score = cosines[np.arange(len(raw)), best].clip(0, 1)
+        return self.owners[best], score, score < self.limits[best, length_classes(counts)]
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample_per_language: int = 400, centroids: int = 4, min_score: float = 0.02) -> LanguageModel:
-    """Learn centroids from labelled texts.
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample_per_language: int = 400, centroids: int = 4) -> LanguageModel:
+    """Learn centroids from labelled texts, and how far from them a text may be.
 
-    ``sample_per_language`` bounds the rows that are fitted: about so many texts of
-    each language, chosen by a hash of ``key``, whole. Rows without text, letter or
-    language teach nothing. Without any labelled text the model knows no language
-    and every prediction is ``und``.
+    ``sample_per_language`` bounds the rows that are used: about so many texts of
+    each language, chosen by a hash of ``key``, whole. Three quarters are fitted, the
+    rest set the limits. Rows without text, letter or language teach nothing. Without any
+    labelled text the model knows no language and every prediction is ``und``.
     """
     rows = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).where("t IS NOT NULL AND l IS NOT NULL")
     sizes = {r["l"]: r["n"] for r in rows.groupBy("l").agg(F.count("*").alias("n")).collect()}
     languages = tuple(sorted(sizes))
     if not languages:
-        return LanguageModel((), np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32), np.zeros(1, int), min_score)
+        return LanguageModel.unknowing()
     resolution = 1 << 30
     bound = F.create_map(*[F.lit(x) for name in languages for x in (name, min(resolution, resolution * sample_per_language // sizes[name]))])
     sampled = rows.where(F.pmod(F.xxhash64("k"), F.lit(resolution)) < bound[F.col("l")])
 
     @F.arrow_udf("binary")
     def counted(column: pa.Array) -> pa.Array:
-        out = [row.astype(np.float16).tobytes() for part in portions(raw_texts(column)) for row in np.log1p(ngram_counts(part))]
+        out = [row.astype(np.float16).tobytes() for part in portions(texts_in(column)) for row in np.log1p(ngram_counts(part))]
         return pa.array(out, pa.binary())
 
     def clustered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The weights (under a null language), then every language's centroids."""
+        """The weights (under a null language), then every language's centroids with their limits."""
         found = [b for b in batches if len(b)]
         if not found:
             return
         sample = pa.Table.from_batches(found).sort_by("k")
-        names = np.array(sample.column("l").to_pylist())
+        names, fitted = np.array(sample.column("l").to_pylist()), np.array(sample.column("fitted").to_pylist())
         x = np.frombuffer(b"".join(sample.column("x").to_pylist()), np.float16).reshape(-1, DIMENSIONS).astype(np.float32)
-        idf = (np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))) + 1).astype(np.float32)
+        known = x[fitted]
+        idf = (np.log((1 + len(known)) / (1 + np.count_nonzero(known, axis=0))) + 1).astype(np.float32)
+        lengths = length_classes(np.expm1(x))
         x = _unit(x * idf)
-        rows = [(None, idf)]
+        rows = []
         for name in languages:
-            own = x[(names == name) & x.any(1)]
+            own = x[(names == name) & fitted & x.any(1)]
             rows += [(name, c) for c in _clusters(own, centroids)] if len(own) else []
-        yield pa.RecordBatch.from_pydict({"l": pa.array([r[0] for r in rows], pa.string()), "x": [r[1].astype(np.float32).tobytes() for r in rows]})
+        if not rows:
+            return
+        cosines = x[~fitted] @ np.array([c for _, c in rows]).T
+        nearest = cosines.argmax(1)
+        right = np.array([name for name, _ in rows])[nearest] == names[~fitted]
+        limits = rejection_limits(cosines.max(1)[right], nearest[right], lengths[~fitted][right], len(rows))
+        yield pa.RecordBatch.from_pydict({
+            "l": pa.array([None, *[name for name, _ in rows]], pa.string()),
+            "x": [v.astype(np.float32).tobytes() for v in (idf, *[c for _, c in rows])],
+            "limits": [[], *limits.tolist()],
+        })
 
     # The sample is bounded, so one task fits it; only centroids reach Spark's driver.
-    sample = sampled.select(F.xxhash64("k").alias("k"), "l", counted("t").alias("x")).repartition(1)
-    found = sample.mapInArrow(clustered, "l string, x binary").toArrow()
+    fitted = F.pmod(F.xxhash64("k", F.lit("fitted")), F.lit(4)) > 0
+    pieces = F.when(fitted, F.array("t")).otherwise(F.array("t", *[F.left("t", F.lit(n)) for n in PIECES]))
+    texts = sampled.select(F.xxhash64("k").alias("k"), "l", fitted.alias("fitted"), F.explode(pieces).alias("t"))
+    found = texts.select("k", "l", "fitted", counted("t").alias("x")).repartition(1).mapInArrow(clustered, "l string, x binary, limits array<double>").toArrow()
+    if not len(found):
+        return LanguageModel.unknowing()
     vectors = np.frombuffer(b"".join(found.column("x").to_pylist()), np.float32).reshape(-1, DIMENSIONS)
     owners = [languages.index(name) for name in found.column("l").to_pylist()[1:]]
-    if not owners:
-        return LanguageModel((), np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32), np.zeros(1, int), min_score)
-    return LanguageModel(languages, vectors[0], vectors[1:], np.array(owners), min_score)
+    return LanguageModel(languages, vectors[0], vectors[1:], np.array(owners), np.array(found.column("limits").to_pylist()[1:]))
 
 
 def language(model: LanguageModel, text: str | Column = "text") -> Column:
     """Struct of ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` for whole texts.
 
     A null text, or one without a letter, is ``und`` with score 0 and rejected. Any
-    other text gets a learned language, and is rejected if its cosine is under the
-    model's ``min_score``.
+    other text gets a learned language, and is rejected if it is farther from the nearest
+    centroid than texts of its length are.
     """
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predicted(column: pa.Array) -> pa.Array:
-        raw, names, scores = raw_texts(column), [], []
-        for part in portions(raw):
-            own, score = model.predict(part)
-            known = [bool(model.languages) and LETTER.search(t.decode("utf-8", "replace")) is not None for t in part]
-            names += [model.languages[i] if k else UNDETERMINED for i, k in zip(own, known)]
-            scores += [float(s) if k else 0.0 for s, k in zip(score, known)]
-        rejected = [n == UNDETERMINED or s < model.min_score for n, s in zip(names, scores)]
+        names, scores, rejected = [], [], []
+        for part in portions(texts_in(column)):
+            for text, own, score, far in zip(part, *model.predict(part)):
+                known = bool(model.languages) and LETTER.search(text.decode("utf-8", "replace")) is not None
+                names.append(model.languages[own] if known else UNDETERMINED)
+                scores.append(float(score) if known else 0.0)
+                rejected.append(bool(far) or not known)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())], ["lang_pred", "score", "rejected"])
 
     return predicted(text)

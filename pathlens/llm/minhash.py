@@ -1,11 +1,12 @@
 """Near-duplicate documents by a multi-index Hamming join over b-bit MinHash signatures.
 
-A document is the set of its distinct five-word shingles. Its signature holds 50
-MinHash symbols of 12 bits, in ten chunks of five, each chunk one long. Documents
-that differ in at most 19 symbols agree, by pigeonhole, in some chunk but for one
-symbol at most, so every chunk is indexed five times, each time without one of its
-symbols. At the similarity threshold of 0.75 two documents miss each other in all
-chunks with a probability below 0.0001. Every link is confirmed on the full sets.
+A document is the set of its distinct five-word shingles. Its signature holds 52
+MinHash symbols of 15 bits, in 13 chunks of four, each chunk one long. Documents that
+differ in at most 25 symbols agree, by pigeonhole, in some chunk but for one symbol at
+most, so every chunk is indexed four times, each time without one of its symbols, and
+all pairs up to that distance are found. At the similarity threshold of 0.75 two
+documents differ in 13 symbols on average, and in more than 25 with a probability of
+about 0.0001. Every link is confirmed on the full sets.
 
 Only connectivity is asked for, so pairs inside a group are never listed: members of
 an index bucket are first compared with the bucket's least document, and then only
@@ -21,15 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pathlens.functions.components import connected_components
-from pathlens.llm.tokens import BASE, mix, owners, portions, raw_texts, texts_of, windows, within, word_hashes
+from pathlens.llm.tokens import BASE, mix, owners, portions, texts_in, texts_of, windows, within, word_hashes
 from pathlens.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
-CHUNKS, SYMBOLS, BITS = 10, 5, 12
+CHUNKS, SYMBOLS, BITS = 13, 4, 15
 #: Similarity, in hundredths, from which documents are linked.
 MIN_SIMILARITY = 75
-#: Pairs that differ in more symbols are not compared: at similarity 0.75 12.5 differ on average, with a deviation of 3.1.
-MAX_DISTANCE = 25
+#: Signature distance up to which the index finds every pair: one error per chunk is allowed, and two in all but one.
+MAX_DISTANCE = 2 * CHUNKS - 1
 
 #: Bits of the parity sketch of a shingle set.
 SKETCH_BITS = 1024
@@ -90,7 +91,7 @@ PRINT = T.StructType([T.StructField(n, T.LongType()) for n in ("n_shingles", "se
 def fingerprint(column: pa.Array) -> pa.Array:
     """Size, 128-bit identity and signature of each whole text's shingle set."""
     rows = []
-    for part in portions(raw_texts(column)):
+    for part in portions(texts_in(column)):
         shingles, bounds = shingle_sets(part)
         total = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (shingles, mix(shingles + BASE))]
         rows.append((np.diff(bounds), *[t[bounds[1:]] - t[bounds[:-1]] for t in total], signatures(shingles, bounds).ravel(), parity_sketches(shingles, bounds).ravel()))
@@ -115,12 +116,8 @@ def similar(raw_a: list[bytes], raw_b: list[bytes]) -> np.ndarray:
 
 @F.arrow_udf(T.BooleanType())
 def texts_similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    left, right = raw_texts(a), raw_texts(b)
-    parts, at = [np.empty(0, bool)], 0
-    for part in portions([x + y for x, y in zip(left, right)]):
-        parts.append(similar(left[at : at + len(part)], right[at : at + len(part)]))
-        at += len(part)
-    return pa.array(np.concatenate(parts))
+    pairs = portions(zip(texts_in(a), texts_in(b)), size_of=lambda pair: len(pair[0]) + len(pair[1]))
+    return pa.array(np.concatenate([np.empty(0, bool), *[similar(*map(list, zip(*part))) for part in pairs]]))
 
 
 def _index_keys() -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pathlens.llm.tokens import EXACT, NEWLINE, SPACE, owners, portions, raw_texts, runs, sums, texts_of, windows, within, word_hashes
+from pathlens.llm.tokens import EXACT, NEWLINE, SPACE, owners, portions, runs, sums, texts_in, texts_of, windows, within, word_hashes
 
 #: Characters that count as symbols: #*$%&|<>
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -75,7 +75,7 @@ def count_statistics(raw: list[bytes]) -> dict[str, np.ndarray]:
 @F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in COUNTS]))
 def text_statistics(column: pa.Array) -> pa.Array:
     """Struct of the ``COUNTS`` of each whole text; a null counts as an empty text."""
-    parts = [count_statistics(part) for part in portions(raw_texts(column))]
+    parts = [count_statistics(part) for part in portions(texts_in(column))]
     return pa.StructArray.from_arrays([pa.array(np.concatenate([p[c] for p in parts] or [np.empty(0)]), pa.int64()) for c in COUNTS], list(COUNTS))
 
 

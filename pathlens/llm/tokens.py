@@ -9,8 +9,9 @@ slices of ``SLICE_BYTES``, however long a text or a batch is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -71,21 +72,26 @@ def raw_texts(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
 
 
-def portions(raw: list[bytes], max_texts: int = 256, max_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+def texts_in(column: pa.Array) -> Iterator[bytes]:
+    """As ``raw_texts``, one at a time, so that a batch is never held twice."""
+    return (x.as_py() or b"" for x in column.cast(pa.large_binary()))
+
+
+def portions(raw: Iterable, max_texts: int = 256, max_bytes: int = SLICE_BYTES, size_of: Callable[[Any], int] = len) -> Iterator[list]:
     """Consecutive texts in portions of bounded size; a longer text comes alone."""
     out, size = [], 0
     for text in raw:
-        if out and (len(out) == max_texts or size + len(text) > max_bytes):
+        if out and (len(out) == max_texts or size + size_of(text) > max_bytes):
             yield out
             out, size = [], 0
         out.append(text)
-        size += len(text)
+        size += size_of(text)
     if out:
         yield out
 
 
 def texts_of(raw: list[bytes]) -> Texts:
-    data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
+    data = np.frombuffer(b"\n".join([*raw, b""]), np.uint8)
     return Texts(data, np.concatenate([[0], np.cumsum([len(x) + 1 for x in raw], dtype=np.int64)]))
 
 

@@ -116,7 +116,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary):
 def test_a_run_of_a_million_spaces_is_encoded(vocabulary):
     pairs, _ = vocabulary
     text = " " * 1_000_000 + "x"
-    assert pairs.decode(memoryview(pairs.encode(text))) == text.encode()
+    assert pairs.decode(pairs.encode([text])[0]) == text.encode()
 
 
 def plain_features(text, max_words):

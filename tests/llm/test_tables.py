@@ -28,6 +28,23 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(301)} | {900: 900, 901: 900, 700: 700}
 
 
+def test_index_finds_every_pair_within_the_distance(spark):
+    rnd, size = random.Random(3), minhash.CHUNKS * minhash.SYMBOLS
+    given = [rnd.randrange(1 << minhash.BITS) for _ in range(size)]
+    rows, distances = [], {}
+    pack = lambda symbols: [sum(x << at for x, at in zip(symbols[c : c + minhash.SYMBOLS], minhash.LANES)) for c in range(0, size, minhash.SYMBOLS)]
+    for i in range(600):  # the errors lie as evenly over the chunks as they can, the worst case
+        wrong = [c * minhash.SYMBOLS + s for s in rnd.sample(range(minhash.SYMBOLS), minhash.SYMBOLS) for c in rnd.sample(range(minhash.CHUNKS), minhash.CHUNKS)][: i % (size + 1)]
+        rows.append((i, pack([x ^ (rnd.randrange(1, 1 << minhash.BITS) if k in wrong else 0) for k, x in enumerate(given)]), pack(given)))
+        distances[i] = len(wrong)
+    table = spark.createDataFrame(rows, "id long, signature array<long>, other array<long>")
+    keys = table.select("id", minhash._index_keys().alias("key"))
+    other = table.where("id = 0").select(minhash._index_keys().alias("key"))
+    found = {r.id for r in keys.join(other, "key", "left_semi").select("id").distinct().collect()}
+    assert found >= {i for i, d in distances.items() if d <= minhash.MAX_DISTANCE}
+    assert {r.id: r.d for r in table.select("id", minhash._distance("signature", "other").alias("d")).collect()} == distances
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rnd = random.Random(2)
     words = [f"w{i}" for i in range(3000)]

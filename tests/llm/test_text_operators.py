@@ -73,6 +73,20 @@ def test_language_of_held_out_texts(made_up):
     assert {r.doc_id for r in rows if r.lang_pred == "und"} == {0, 1, 2}
 
 
+def test_texts_in_unknown_languages_are_rejected(made_up):
+    model, rnd = language_id.fit(made_up), random.Random(2)
+    random_text = lambda letters, n: " ".join("".join(rnd.choices(letters, k=rnd.randrange(2, 9))) for _ in range(n))
+    given = {
+        "far": [random_text("αβγδεζηθικλμνξοπρστυφχψω", 80), random_text("абвгдежзийклмнопрст", 300), random_text("qwxzkjvpy", 200), "½ ² ³", "12 + 5", "", None],
+        "near": ["the", "the green house", "la maison verte", "der Fluß ging und die grün Haus war", *["the house and river green of the walk was " * n for n in (1, 100)]],
+    }
+    rows = [(kind, text) for kind, texts in given.items() for text in texts]
+    for r in made_up.sparkSession.createDataFrame(rows, "kind string, text string").select("kind", "text", language_id.language(model).alias("f")).collect():
+        assert r.f.rejected == (r.kind == "far"), r
+        assert (r.f.lang_pred == "und") == (r.text in ("½ ² ³", "12 + 5", "", None))
+    assert not [r for r in made_up.where("doc_id >= 9").select(language_id.language(model).alias("f")).collect() if r.f.rejected]
+
+
 def test_language_without_labels(made_up):
     assert {r.lang_pred for r in language_id.predict_languages(made_up.where("doc_id < 5")).collect()} == {"und"}
 
@@ -80,9 +94,8 @@ def test_language_without_labels(made_up):
 def test_packing_restores_every_token(made_up):
     path = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
     given, encoder = Tokenizer.from_file(path), ByteBpe.read(path)
-    short = made_up.where("coalesce(length(text), 0) < 100000")
-    pieces = packing.pack(short, encoder.encode, size=256).toPandas()
-    for row in short.collect():
+    pieces = packing.pack(made_up, encoder.encode, size=256).toPandas()
+    for row in made_up.collect():
         ids = np.array(given.encode(row.text or "", add_special_tokens=False).ids + [1], "<u4")
         own, at = pieces[pieces.doc_id == row.doc_id].sort_values("start"), 0
         for p in own.itertuples():
@@ -97,7 +110,15 @@ def test_packing_restores_every_token(made_up):
         padding += 0 if total & (total - 1) == 0 else 256 - total
         assert total <= 256
     assert padding < 0.02 * pieces.length.sum()
-    assert packing.pack(short.limit(0), encoder.encode).count() == 0
+    assert packing.pack(made_up.limit(0), encoder.encode).count() == 0
+
+
+def test_long_white_space_is_encoded_as_by_the_library():
+    path = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
+    given, encoder = Tokenizer.from_file(path), ByteBpe.read(path)
+    run = " " * 1_000_001
+    for text in (run, f"a{run}b {run}", f"a{run}<|endoftext|>{run}\n.", "\n" * 1_000_001 + "x", run[:99_999] + "x"):
+        assert encoder.encode(text).tolist() == given.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_equal_the_library():
