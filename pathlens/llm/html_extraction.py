@@ -21,7 +21,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import xxhash
@@ -38,11 +38,13 @@ MAX_BROADCAST_HOSTS = 20_000
 
 #: Comments, elements whose content is no text, tags, and text up to the next markup.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|iframe|noscript|template|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|iframe|noscript|template|svg)(?![^\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/a-z][^>]*(?:>|\Z)|(?P<text>[^<]+|<)""",
     re.IGNORECASE | re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|itemprop|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+#: Elements nested deeper are read as part of the one at this depth.
+MAX_DEPTH = 256
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -57,45 +59,69 @@ ASIDE_NAMES = frozenset(
     " sidebar footer cookie cookies consent gdpr notice notices notification popup modal overlay comment comments disqus replies reply respond share sharing social"
     " related recommended newsletter subscribe subscription signup login search pagination pager widget widgets".split()
 )
+#: A class or id is such a name if its other words only say where or what kind of box it is: site-footer, but not related-work.
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box btn button buttons col column container content fixed floating form global group head header icon icons inner item items label"
+    " left link links list main module nav outer page panel post posts primary right row secondary section site sticky story stories text title toggle top wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: These are page furniture only outside the article, where they may hold its title.
 HEADER_NAMES = frozenset("header banner masthead topbar toolbar".split())
 
 
+#: How surely an element holds no article text: names may mislead, and a form may wrap a whole page.
+MAYBE, SURELY = 1, 2
+
+
 @dataclass(frozen=True, slots=True)
 class Element:
     tag: str
     path: str
-    aside: bool
+    aside: int
+    inner: int  # as aside, but by elements inside the innermost article or main part only
     level: int  # 2 inside an article, 1 inside the main part, else 0
 
 
 @dataclass(slots=True)
 class Block:
     path: str
-    aside: bool
+    aside: int
+    inner: int
     level: int
     text: str
     linked: bool
+    heading: bool
+
+
+def _is_named(given: str, names: frozenset[str]) -> bool:
+    for one in given.split():
+        words = set(re.findall("[a-z]+", one))
+        if words & names and words <= names | LAYOUT_WORDS | ASIDE_NAMES:
+            return True
+    return False
 
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     given = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-    names = set(re.split(r"[^a-z]+", f"{given.get('class', '')} {given.get('id', '')}"))
+    called = f"{given.get('class', '')} {given.get('id', '')}"
     role = given.get("role", "")
     level = 2 if tag == "article" or given.get("itemprop") == "articlebody" else 1 if tag == "main" or role == "main" else 0
-    aside = tag in ASIDE_TAGS or role in ASIDE_ROLES or "hidden" in given or given.get("aria-hidden") == "true"
-    if tag not in ("html", "body", "main"):
-        aside |= bool(names & ASIDE_NAMES) or (not parent.level and not level and (tag == "header" or bool(names & HEADER_NAMES)))
-    # A form may wrap a whole page: an article inside it counts.
-    inherited = parent.aside and not (level and not aside and re.search(r"/form\b[^/]*$", parent.path))
+    outside = not parent.level and not level
+    own = 0
+    if (tag in ASIDE_TAGS and tag != "form") or role in ASIDE_ROLES or "hidden" in given or given.get("aria-hidden") == "true" or (tag == "header" and outside):
+        own = SURELY
+    elif tag == "form" or (tag not in HEADINGS | {"html", "body", "main"} and (_is_named(called, ASIDE_NAMES) or (outside and _is_named(called, HEADER_NAMES)))):
+        own = MAYBE
     # Articles of one place share a path, whatever their classes say about their topic.
     label = tag if level else re.sub(r"\d+", "#", f"{tag}.{given.get('class', '')}")
-    return Element(tag, f"{parent.path}/{label}", inherited or aside, max(level, parent.level))
+    inner = own if level else max(own, parent.inner)
+    return Element(tag, f"{parent.path}/{label}", max(own, parent.aside), inner, max(level, parent.level))
 
 
 def blocks(page: str) -> tuple[list[Block], Counter[Element]]:
     """Text blocks of a page in order, and its elements other than inline ones."""
-    stack = [Element("", "", False, 0)]
+    stack = [Element("", "", 0, 0, 0)]
+    deeper: Counter[str] = Counter()
     found: list[Block] = []
     parts: list[str] = []
     elements: Counter[Element] = Counter()
@@ -106,7 +132,8 @@ def blocks(page: str) -> tuple[list[Block], Counter[Element]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             holder = next(e for e in reversed(stack) if e.tag not in INLINE)
-            found.append(Block(holder.path, stack[-1].aside, stack[-1].level, text, linked > plain))
+            last = stack[-1]
+            found.append(Block(holder.path, last.aside, last.inner, last.level, text, linked > plain, holder.tag in HEADINGS))
         parts.clear()
         linked = plain = 0
 
@@ -126,12 +153,20 @@ def blocks(page: str) -> tuple[list[Block], Counter[Element]]:
             parts.append(" " if tag != "wbr" else "")
             continue
         if m["end"]:
+            if deeper[tag]:
+                deeper[tag] -= 1
+                close()
+                continue
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if tag not in INLINE or (at and stack[at].aside != stack[at - 1].aside):
                 close()
             if at:
                 del stack[at:]
             continue
+        if len(stack) > MAX_DEPTH:
+            close()
+            deeper[tag] += tag not in VOID
+            continue
         element_ends, within = ENDS.get(tag, ({"p"}, {"table", "button", "object"}))
         new = _element(tag, m["attributes"], stack[-1])
         if tag not in INLINE or new.aside != stack[-1].aside:
@@ -149,6 +184,11 @@ def blocks(page: str) -> tuple[list[Block], Counter[Element]]:
         if tag not in VOID:
             stack.append(new)
     close()
+    if not any(e.level and not e.aside for e in elements):
+        # Every article lies in something whose name or form looks like furniture: so the name misleads.
+        holds = lambda x: x.level and x.aside == MAYBE
+        elements = Counter({replace(e, aside=e.inner) if holds(e) else e: n for e, n in elements.items()})
+        found = [replace(b, aside=b.inner) if holds(b) else b for b in found]
     return found, elements
 
 
@@ -171,6 +211,18 @@ def _within(found: list[Block], main: set[str]) -> list[Block]:
     return [b for b in found if b.level and not b.aside and any(b.path[: len(m) + 1] in (m, f"{m}/") for m in main)]
 
 
+def _without_template(found: list[Block], fixed: set[str]) -> list[Block]:
+    """Blocks that are no template texts. A heading that opens a section of other text stays, on however many pages it recurs."""
+    kept: list[Block] = []
+    opens = False
+    for b in reversed(found if fixed else []):
+        recurs = _text_token(b) in fixed
+        if not recurs or (b.heading and opens):
+            kept.append(b)
+        opens = not recurs and not b.heading and not b.linked
+    return kept[::-1] if fixed else found
+
+
 TOKEN = T.StructType([T.StructField("token", T.StringType()), T.StructField("times", T.IntegerType()), T.StructField("role", T.StringType()), T.StructField("rest", T.LongType())])
 
 
@@ -203,8 +255,8 @@ def main_text(column: pa.Array, slots: pa.Array, texts: pa.Array) -> pa.Array:
         own = _main_elements(elements)
         main = own & set(main or ()) or own
         fixed = set(fixed or ())
-        kept = [b for b in _within(found, main) if (main or not b.linked) and not (fixed and _text_token(b) in fixed)]
-        out.append("\n".join(b.text for b in kept))
+        open_texts = [b for b in _within(found, main) if main or not b.linked]
+        out.append("\n".join(b.text for b in _without_template(open_texts, fixed)))
     return pa.array(out, pa.string())
 
 
@@ -212,12 +264,12 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     """Template of each host: paths of its main slots and tokens of its fixed texts.
 
     ``pages`` has page_id, host and html. Equal occurrence vectors are recognised by
-    one hash per token, folded over pages, so no host is gathered in one task. A text is
+    one hash per token, summed over pages, so no host is gathered in one task. A text is
     fixed only if it recurs beside ``MIN_PAGES`` different texts, however many pages have it.
     """
     tokens = pages.select("host", "page_id", F.explode(page_tokens("html")).alias("t")).select("host", "page_id", "t.*")
-    beside = tokens.groupBy("host", "token", "role", "rest").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"))
-    vectors = beside.groupBy("host", "token", "role").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.count("*").alias("rests"))
+    beside = tokens.groupBy("host", "token", "role", "rest").agg(F.count("*").alias("pages"), F.sum(F.xxhash64("page_id", "times").cast("decimal(20,0)")).alias("vector"))
+    vectors = beside.groupBy("host", "token", "role").agg(F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(28,0)")).alias("vector"), F.count("*").alias("rests"))
     recurring = vectors.where((F.col("pages") >= MIN_PAGES) & ((F.col("role") != "text") | (F.col("rests") >= MIN_PAGES)))
     classes = recurring.groupBy("host", "pages", "vector").agg(
         F.collect_list(F.when(F.col("role") == "main", F.col("token"))).alias("slots"),

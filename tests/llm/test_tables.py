@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 
 import numpy as np
 import pytest
@@ -96,6 +97,44 @@ def test_main_text(spark):
     assert found[20].text == found[21].text == "" and found[3].n_chars == len(found[3].text)
 
 
+def extracted(spark, pages, host="https://a.example/x"):
+    """Text of made-up pages by their number."""
+    rows = [(i, host, page, "clash", "clash") for i, page in enumerate(pages)]
+    given = spark.createDataFrame(rows, "page_id long, url string, html string, host string, token string")
+    return {r.page_id: r.text for r in html_extraction.extract_main_text(given).collect()}
+
+
+def test_article_text_is_kept_whatever_its_markup_is_called(spark):
+    inside = {
+        "<svg-icon></svg-icon><p>One</p><title-bar></title-bar><p>two</p>": "One\ntwo",
+        '<p style="overflow:hidden">One</p><p data-hidden="false">two</p><p hidden>gone</p>': "One\ntwo",
+        '<h2 id="related-work">One</h2><section id="search-methods"><p>two</p></section><div class="related-posts">gone</div>': "One\ntwo",
+        '<p>One</p><div class="share-buttons">gone</div><ul class="comment-list"><li>gone</li></ul>': "One",
+    }
+    around = ['<article>{}</article>', '<div class="layout has-sidebar"><article>{}</article><div class="sidebar">no</div></div>', '<form id="search"><main>{}</main></form><nav>no</nav>', '<div class="widget"><article>{}</article></div><footer>no</footer>']
+    cases = [(f"<html><body>{outer.format(text)}</body></html>", want) for outer in around for text, want in inside.items()]
+    cases += [('<html><body><div class="layout has-sidebar"><p>One</p><div id="sidebar">no</div></div></body></html>', "One"), (None, ""), ("", ""), ("<nav>no</nav>", "")]
+    for start in range(0, len(cases), 7):  # too few pages for a template
+        for i, text in extracted(spark, [page for page, _ in cases[start : start + 7]]).items():
+            assert text == cases[start + i][1], cases[start + i][0]
+
+
+def test_headings_that_recur_stay_with_their_section(spark):
+    page = "<article><h1>Dish {n}</h1><h2>Ingredients</h2><p>{n} eggs and more</p><h2>Our offers</h2><p>Buy a pan today</p></article>"
+    rows = [page.format(n=n) for n in range(20)]
+    want = {i: f"Dish {i}\nIngredients\n{i} eggs and more" for i in range(20)}
+    assert extracted(spark, rows) == want
+    assert extracted(spark, rows + rows) == want | {i + 20: t for i, t in want.items()}
+
+
+def test_deep_nesting_takes_no_longer_and_loses_nothing(spark):
+    deep = "<div>" * 30_000 + "in" + "</div>" * 30_000
+    start = time.monotonic()
+    found, _ = html_extraction.blocks(f"<article><p>One</p>{deep}<p>two</p></article><p>after</p>")
+    assert time.monotonic() - start < 5
+    assert [(b.text, b.level) for b in found] == [("One", 2), ("in", 2), ("two", 2), ("after", 0)]
+
+
 def test_captures_of_one_page_keep_their_text(spark):
     copy = '<html><body><div id="top">Welcome to our site</div><div class="copied"><p>A story told once</p><p>and captured often.</p></div></body></html>'
     rows = [(i, "https://a.example/x", copy) for i in range(12)]  # a host with nothing else
