@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,15 @@ from pyspark.sql import functions as F
 
 from pathlens.llm.byte_bpe import PATTERN
 
-#: Matches whose ids a worker remembers, and their greatest length.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 64
+#: Matches whose ids a worker remembers, and matches that are looked up at a time.
+REMEMBERED, MATCHES_AT_ONCE = 400_000, 1 << 18
+#: Longest match, in bytes, that is merged together with others.
+SHORT_PIECE = 64
 #: From this length on positions are kept in compact arrays, which are slower.
 LONG_PIECE = 1 << 12
 NO_PAIR = (1 << 63) - 1
+#: Stands for the end of a text among its ids.
+END = -1
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -80,19 +85,79 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Known(dict):
-    """Ids by match; unknown matches are encoded when asked for."""
+class PairRanks:
+    """Rank of two neighbouring tokens' joint bytes, for whole arrays of ids."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
-
-    def __missing__(self, match: str) -> list[int]:
-        ids = merge_pairs(match.encode(), self.ranks)
-        if len(match) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[match] = ids
-        return ids
+        found = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    found[left << 32 | right] = rank
+        keys = np.fromiter(found, np.int64, len(found))
+        order = np.argsort(keys)
+        self.keys, self.ranks = np.append(keys[order], NO_PAIR), np.append(np.fromiter(found.values(), np.int64, len(found))[order], 0)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+
+    def find(self, left: np.ndarray, right: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Tree entries of pairs at ``start``; a token of -1 has no pair."""
+        key = left << 32 | right
+        at = np.searchsorted(self.keys, key)
+        return np.where((self.keys[at] == key) & (right >= 0), self.ranks[at] << 32 | start, NO_PAIR)
+
+
+def merge_short_pieces(pieces: list[bytes], pairs: PairRanks) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of many matches, and how many each has: as ``merge_pairs``, with one tree per match and a merge in each per pass."""
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    width = 1 << int(lengths.max() - 1).bit_length()
+    raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
+    # Positions count through all matches; each has two spare ones behind it, which hold no token.
+    span = width + 2
+    inside = np.arange(span) < lengths[:, None]
+    token = np.full((len(pieces), span), -1, np.int64)
+    token[:, :width] = pairs.bytes[raw]
+    token[~inside] = -1
+    token = token.ravel()
+    place = np.arange(len(token))
+    end, before = np.minimum(place + 1, len(token) - 1), np.maximum(place - 1, 0)
+
+    tree = np.full((len(pieces), 2 * width), NO_PAIR, np.int64)
+    starts = np.flatnonzero(token >= 0)
+    row, column = np.divmod(starts, span)
+    tree[row, width + column] = pairs.find(token[starts], token[starts + 1], column)
+    for node in range(width - 1, 0, -1):
+        np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1], out=tree[:, node])
+    tree = tree.ravel()
+    rows = np.arange(len(pieces))
+    while True:
+        best = tree[rows * 2 * width + 1]
+        rows, best = rows[best != NO_PAIR], best[best != NO_PAIR]
+        if not len(rows):
+            break
+        column = best & 0xFFFFFFFF
+        left = rows * span + column
+        gone = end[left]
+        after = end[gone]
+        token[left], token[gone] = best >> 32, -1
+        end[left], before[after] = after, left
+        earlier = before[left]
+        first = column == 0
+        values = np.concatenate([
+            np.full(len(rows), NO_PAIR),
+            pairs.find(token[left], token[after], column),
+            np.where(first, NO_PAIR, pairs.find(token[earlier], token[left], earlier - rows * span)),
+        ])
+        # A first token has no left neighbour: the spare leaf beside it is not touched.
+        node = width + np.concatenate([gone, left, np.where(first, gone, earlier)]) - np.tile(rows * span, 3)
+        base = np.tile(rows * 2 * width, 3)
+        tree[base + node] = values
+        for _ in range(width.bit_length() - 1):
+            node >>= 1
+            children = base + 2 * node
+            tree[base + node] = np.minimum(tree[children], tree[children + 1])
+    live = token >= 0
+    return token[live], live.reshape(-1, span).sum(axis=1)
 
 
 class BytePairs:
@@ -109,23 +174,73 @@ class BytePairs:
         with open(path, "rb") as f:
             return cls(f.read(), pattern)
 
-    def encode(self, text: str) -> array:
-        """Ids of a whole text, without special tokens."""
-        known, _, split = _tables(self.content, self.pattern)
-        matches = map(regex.Match.group, split.finditer(text))
-        return array("i", chain.from_iterable(map(known.__getitem__, matches)))
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts without special tokens, one after the other, and where each text's begin."""
+        vocabulary = _vocabulary(self.content, self.pattern)
+        matches = chain.from_iterable(chain(map(regex.Match.group, vocabulary.split.finditer(text)), (None,)) for text in texts)
+        parts = [np.empty(0, np.int32)]
+        while some := list(islice(matches, MATCHES_AT_ONCE)):
+            parts.append(vocabulary.look_up(some))
+        found = np.concatenate(parts)
+        ends = np.flatnonzero(found == END)
+        return found[found != END], np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of ids; ids in the middle of a character give parts of it."""
-        return b"".join(map(_tables(self.content, self.pattern)[1].__getitem__, ids.tolist()))
+        return b"".join(map(_vocabulary(self.content, self.pattern).tokens.__getitem__, ids.tolist()))
+
+
+class _Vocabulary:
+    def __init__(self, content: bytes, pattern: str) -> None:
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+        if any(bytes([b]) not in self.ranks for b in range(256)):
+            raise ValueError("the vocabulary lacks single bytes, so some texts have no ids")
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.pairs, self.split = PairRanks(self.ranks), regex.compile(pattern)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Remember nothing but that None ends a text."""
+        self.known: dict[str | None, int] = {None: 0}
+        self.ids, self.bounds = np.array([END], np.int32), np.array([0, 1])
+
+    def look_up(self, matches: list[str | None]) -> np.ndarray:
+        """The ids of matches, one after the other."""
+        self._learn(set(matches))
+        which = np.fromiter(map(self.known.__getitem__, matches), np.int64, len(matches))
+        start = self.bounds[which]
+        count = self.bounds[which + 1] - start
+        shift = start - np.cumsum(count) + count
+        return self.ids[np.repeat(shift, count) + np.arange(count.sum())]
+
+    def _learn(self, matches: set[str | None]) -> None:
+        new = matches - self.known.keys()
+        if len(self.known) + len(new) > REMEMBERED:
+            self._forget()
+            new = matches - {None}
+        by_width: dict[int, tuple[list[str], list[bytes]]] = {}
+        for match in new:
+            piece = match.encode()
+            width = 0 if piece in self.ranks else max(8, 1 << (len(piece) - 1).bit_length())
+            names, pieces = by_width.setdefault(min(width, 2 * SHORT_PIECE), ([], []))
+            names.append(match)
+            pieces.append(piece)
+        ids, bounds = [self.ids], [self.bounds]
+        for width, (names, pieces) in by_width.items():
+            if 0 < width <= SHORT_PIECE:
+                found, counts = merge_short_pieces(pieces, self.pairs)
+            else:
+                merged = [merge_pairs(piece, self.ranks) for piece in pieces]
+                found, counts = np.fromiter(chain.from_iterable(merged), np.int32), np.fromiter(map(len, merged), np.int64, len(merged))
+            self.known.update(zip(names, range(len(self.known), len(self.known) + len(names))))
+            ids.append(found.astype(np.int32))
+            bounds.append(bounds[-1][-1] + np.cumsum(counts))
+        self.ids, self.bounds = np.concatenate(ids), np.concatenate(bounds)
 
 
 @lru_cache(maxsize=2)
-def _tables(content: bytes, pattern: str) -> tuple[_Known, dict[int, bytes], regex.Pattern]:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    if any(bytes([b]) not in ranks for b in range(256)):
-        raise ValueError("the vocabulary lacks single bytes, so some texts have no ids")
-    return _Known(ranks), {rank: token for token, rank in ranks.items()}, regex.compile(pattern)
+def _vocabulary(content: bytes, pattern: str) -> _Vocabulary:
+    return _Vocabulary(content, pattern)
 
 
 def encoded(pairs: BytePairs, text: str | Column = "text") -> Column:
@@ -133,11 +248,8 @@ def encoded(pairs: BytePairs, text: str | Column = "text") -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        ids, bounds = array("i"), [0]
-        for text in column:
-            ids.extend(pairs.encode(text.as_py() or ""))
-            bounds.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
+        ids, bounds = pairs.encode(text.as_py() or "" for text in column)
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids))
 
     return encode(text)
 
