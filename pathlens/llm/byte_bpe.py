@@ -14,6 +14,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 #: Runs of white space from this length on are encoded by themselves: the library's matcher gives up on very long ones.
 LONG_SPACE = 100_000
+#: Takes a text as a single match.
+WHOLE = "(?s).+"
 SPACES = regex.compile(rf"\s{{{LONG_SPACE},}}")
 
 
@@ -39,11 +41,12 @@ class ByteBpe:
             return cls(f.read())
 
     def encode(self, text: str) -> np.ndarray:
-        split, joined = _encodings(self.content)
+        split = _encoding(self.content, PATTERN)
         parts, at = [], 0
         for run in SPACES.finditer(text) if len(text) >= LONG_SPACE else ():
             # A last white space belongs to what follows, unless that is a special token or nothing.
             end = run.end() - (run.end() < len(text) and not text.startswith(tuple(split.special_tokens_set), run.end()))
+            joined = _encoding(self.content, WHOLE)
             parts += [_ids(split, text[at : run.start()]), _ids(joined, text[run.start() : end])]
             at = end
         return np.concatenate([*parts, _ids(split, text[at:])]) if parts else _ids(split, text)
@@ -54,8 +57,7 @@ def _ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _encodings(content: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
-    """One that splits texts before merging, and one that takes each text as a single match."""
+def _encoding(content: str, pattern: str) -> tiktoken.Encoding:
     given = json.loads(content)
     split, model = given.get("pre_tokenizer") or {}, given["model"]
     vocabulary, special = model["vocab"], {t["content"]: t["id"] for t in given.get("added_tokens", [])}
@@ -64,4 +66,4 @@ def _encodings(content: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
         raise ValueError("the file doesn't hold a plain byte-level BPE with ids in merge order")
     as_byte = _bytes_by_character()
     ranks = {bytes(as_byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-    return tuple(tiktoken.Encoding("byte_bpe", pat_str=p, mergeable_ranks=ranks, special_tokens=special) for p in (PATTERN, "(?s).+"))
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)

@@ -177,7 +177,7 @@ class BytePairs:
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of whole texts without special tokens, one after the other, and where each text's begin."""
         vocabulary = _vocabulary(self.content, self.pattern)
-        matches = chain.from_iterable(chain(map(regex.Match.group, vocabulary.split.finditer(text)), (None,)) for text in texts)
+        matches = chain.from_iterable(chain(map(regex.Match.group, vocabulary.split.finditer(text, concurrent=False)), (None,)) for text in texts)
         parts = [np.empty(0, np.int32)]
         while some := list(islice(matches, MATCHES_AT_ONCE)):
             parts.append(vocabulary.look_up(some))

@@ -45,8 +45,8 @@ def ngram_counts(raw: list[bytes]) -> np.ndarray:
     """Counts of hashed n-grams, one row of ``DIMENSIONS`` per text."""
     out = np.zeros((len(raw), DIMENSIONS), np.float32)
     for row, text in enumerate(raw):
-        for start in range(0, len(text), 1 << 20):
-            x = LETTERS[np.frombuffer(b" " + text[start : start + (1 << 20) + 3] + b" ", np.uint8)]
+        for start in range(0, len(text), 1 << 18):
+            x = LETTERS[np.frombuffer(b" " + text[start : start + (1 << 18) + 3] + b" ", np.uint8)]
             pair = x[:-1] << 8 | x[1:]
             triple = pair[:-1] << 8 | x[2:]
             grams = [pair, triple, (triple[:-1] << 8 | x[3:]) ^ np.uint32(0x5BD1E995)]
@@ -140,7 +140,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
 
     @F.arrow_udf("binary")
     def counted(column: pa.Array) -> pa.Array:
-        out = [row.astype(np.float16).tobytes() for part in portions(texts_in(column)) for row in np.log1p(ngram_counts(part))]
+        out = [row.astype(np.float16).tobytes() for part in portions(texts_in(column), 64) for row in np.log1p(ngram_counts(part))]
         return pa.array(out, pa.binary())
 
     def clustered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,23 +148,26 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
         found = [b for b in batches if len(b)]
         if not found:
             return
-        sample = pa.Table.from_batches(found).sort_by("k")
-        names, fitted = np.array(sample.column("l").to_pylist()), np.array(sample.column("fitted").to_pylist())
-        x = np.frombuffer(b"".join(sample.column("x").to_pylist()), np.float16).reshape(-1, DIMENSIONS).astype(np.float32)
-        known = x[fitted]
-        idf = (np.log((1 + len(known)) / (1 + np.count_nonzero(known, axis=0))) + 1).astype(np.float32)
-        lengths = length_classes(np.expm1(x))
-        x = _unit(x * idf)
-        rows = []
-        for name in languages:
-            own = x[(names == name) & fitted & x.any(1)]
+        sample = pa.Table.from_batches(found)
+        order = np.argsort(sample.column("k").to_numpy(), kind="stable")
+        names, fitted = np.array(sample.column("l").to_pylist())[order], np.array(sample.column("fitted").to_pylist())[order]
+        x = np.array([np.frombuffer(v.as_py(), np.float16) for v in sample.column("x")])[order]
+        idf = (np.log((1 + fitted.sum()) / (1 + np.count_nonzero(x[fitted], axis=0))) + 1).astype(np.float32)
+        rows, seen = [], []
+        for name in languages:  # one at a time, as full numbers take twice the room
+            own = _unit(x[(names == name) & fitted].astype(np.float32) * idf)
+            own = own[own.any(1)]
             rows += [(name, c) for c in _clusters(own, centroids)] if len(own) else []
         if not rows:
             return
-        cosines = x[~fitted] @ np.array([c for _, c in rows]).T
-        nearest = cosines.argmax(1)
-        right = np.array([name for name, _ in rows])[nearest] == names[~fitted]
-        limits = rejection_limits(cosines.max(1)[right], nearest[right], lengths[~fitted][right], len(rows))
+        centres, owners = np.array([c for _, c in rows]), np.array([name for name, _ in rows])
+        for name in languages:
+            other = x[(names == name) & ~fitted]
+            cosines = _unit(other.astype(np.float32) * idf) @ centres.T
+            nearest = cosines.argmax(1)
+            right = owners[nearest] == name
+            seen.append(np.array([cosines.max(1), nearest, length_classes(other)])[:, right])
+        limits = rejection_limits(*np.concatenate(seen, axis=1), len(rows))
         yield pa.RecordBatch.from_pydict({
             "l": pa.array([None, *[name for name, _ in rows]], pa.string()),
             "x": [v.astype(np.float32).tobytes() for v in (idf, *[c for _, c in rows])],
@@ -194,7 +197,7 @@ def language(model: LanguageModel, text: str | Column = "text") -> Column:
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predicted(column: pa.Array) -> pa.Array:
         names, scores, rejected = [], [], []
-        for part in portions(texts_in(column)):
+        for part in portions(texts_in(column), 64):
             for text, own, score, far in zip(part, *model.predict(part)):
                 known = bool(model.languages) and LETTER.search(text.decode("utf-8", "replace")) is not None
                 names.append(model.languages[own] if known else UNDETERMINED)

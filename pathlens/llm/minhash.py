@@ -15,6 +15,8 @@ pairs that share a bucket but not yet a component are compared.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,7 +31,7 @@ SHINGLE_WORDS = 5
 CHUNKS, SYMBOLS, BITS = 13, 4, 15
 #: Similarity, in hundredths, from which documents are linked.
 MIN_SIMILARITY = 75
-#: Signature distance up to which the index finds every pair: one error per chunk is allowed, and two in all but one.
+#: Signature distance up to which the index finds every pair: more would be needed for two errors in each chunk.
 MAX_DISTANCE = 2 * CHUNKS - 1
 
 #: Bits of the parity sketch of a shingle set.
@@ -158,9 +160,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame
     traits = F.struct("n_shingles", "signature", "sketch")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("id").alias(side), traits.alias(f"set_{side}")), side)
-    near = pairs.where(_may_link("set_a", "set_b")).select("a", "b")
+    # Written, their size is known: Spark then picks the texts they need without shuffling all, if they are few.
+    table = f"{checkpoint_dir(pairs.sparkSession)}/pairs-{uuid.uuid4()}"
+    pairs.where(_may_link("set_a", "set_b")).select("a", "b").write.parquet(table)
+    near = given = pairs.sparkSession.read.parquet(table)
     for side in ("a", "b"):
-        near = near.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        needed = texts.join(given.select(F.col(side).alias("id")), "id", "left_semi")
+        near = near.join(needed.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return near.where(texts_similar("text_a", "text_b")).select("a", "b")
 
 

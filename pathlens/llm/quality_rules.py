@@ -187,8 +187,10 @@ def fit_rules(documents: DataFrame, labels: DataFrame, max_labelled: int = 12_00
     resolution = 1 << 30
     share = min(resolution, resolution * max_labelled // max(1, usable.count()))
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(resolution)) < share)
-    seen = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", text_statistics("text").alias("stats")).where(~base_failed())
-    table = seen.select("doc_id", "quality", *[_measure(m, "stats").alias(m) for m in MEASURES]).toPandas().sort_values("doc_id", ignore_index=True)
+    seen = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", text_statistics("text").alias("stats"))
+    # Filtered here: as a filter in the plan it would take the statistics twice.
+    table = seen.select("doc_id", "quality", base_failed().alias("failed"), *[_measure(m, "stats").alias(m) for m in MEASURES]).toPandas()
+    table = table[~table["failed"].astype(bool)].sort_values("doc_id", ignore_index=True)
     return learn(table[list(MEASURES)], (table["quality"] == 0).to_numpy())
 
 
