@@ -52,14 +52,32 @@ def source_audit(inputs: Inputs) -> DataFrame:
 
 
 def stage_audit(enriched: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Rows and clients after enrichment, the cohort filter and the visit-day count."""
-    cohort = enriched.where(in_cohort(spec))
-    visit_days = cohort.select(*VISIT_DAY_KEYS).distinct()
-    return (
-        _audit(enriched, "stage", "enriched", True)
-        .unionByName(_audit(cohort, "stage", "cohort", True))
-        .unionByName(_audit(visit_days, "stage", "visit_counts", True))
-    )
+    """Rows and clients after enrichment, the cohort filter and the visit-day count.
+
+    The hits collapse once to visit-days and then to one row per client and arm, which
+    holds what all stages and both scopes need.
+    """
+    member = F.coalesce(in_cohort(spec), F.lit(False))
+    visit_days = enriched.groupBy(*VISIT_DAY_KEYS).agg(F.count("*").alias("_rows"))
+    stages = {"enriched": F.sum("_rows"), "cohort": F.sum(F.when(member, F.col("_rows")).otherwise(0)), "visit_counts": F.count_if(member)}
+    per_client = visit_days.groupBy("client_id", "variation").agg(*[rows.alias(stage) for stage, rows in stages.items()])
+
+    def audit(clients: DataFrame, scope: str, *keys: str) -> DataFrame:
+        counts = clients.groupBy(*keys).agg(*[
+            F.struct(
+                F.lit(stage).alias("stage"),
+                F.coalesce(F.sum(stage), F.lit(0)).alias("row_ct"),
+                F.count_if(F.col("client_id").isNotNull() & (F.col(stage) > 0)).alias("client_ct_dis"),
+            ).alias(stage)
+            for stage in stages
+        ])
+        variation = F.col("variation") if keys else F.lit(None).cast("string").alias("variation")
+        found = counts.select(variation, F.inline(F.array(*stages)))
+        return found.select("stage", F.lit(scope).alias("scope"), "variation", "row_ct", "client_ct_dis")
+
+    # A client may be in several arms but counts once in the total.
+    everyone = per_client.groupBy("client_id").agg(*[F.sum(stage).alias(stage) for stage in stages])
+    return audit(everyone, "total").unionByName(audit(per_client, "arm", "variation").where("row_ct > 0"))
 
 
 def date_coverage(period: DataFrame) -> DataFrame:
