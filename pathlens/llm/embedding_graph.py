@@ -285,7 +285,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, min_r
     ``kept`` (true for that one). Vectors without a label, or that are null, zero or
     not finite, link with nothing; vectors of unequal length don't either. If the
     audited recall is under ``min_recall``, the search is repeated over every cluster
-    that can hold a neighbour by the triangle inequality.
+    that can hold a neighbour by the triangle inequality; if that is not enough either,
+    an error tells the recall.
     """
     checkpoint_dir(embeddings.sparkSession)
     usable = embeddings.where("label IS NOT NULL AND embedding IS NOT NULL").select("vec_id", "label", unit_vector("embedding").alias("x")).where("x IS NOT NULL")
@@ -296,8 +297,10 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, min_r
     for margin in (distance, 2 * distance):
         links = _links(same, clusters, threshold, margin).checkpoint()
         counted = links.groupBy("id").agg(F.sum("n").alias("n"))
-        if recall(same, counted, threshold) >= min_recall:
+        if (found_share := recall(same, counted, threshold)) >= min_recall:
             break
+    else:
+        raise ValueError(f"the search finds {found_share:.4f} of the links, less than {min_recall}")
     components = connected_components(links.select("id", "other"))
     found = same.join(counted, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "label", "x", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")

@@ -166,3 +166,10 @@ def test_list_entries_hold_for_their_time(spark, day, blocked):
     )
     assert {r.page_id: r.blocked for r in found.collect()} == {1: blocked, 2: False, 3: False}
     assert not any(n in found._jdf.queryExecution().toString() for n in ("Python", "Arrow", "Pandas"))
+
+
+def test_too_low_a_recall_is_an_error(spark, monkeypatch):
+    given = spark.createDataFrame([(i, "a", [1.0, i / 100]) for i in range(30)], "vec_id long, label string, embedding array<double>")
+    monkeypatch.setattr(embedding_graph, "recall", lambda *_: 0.5)
+    with pytest.raises(ValueError, match="0.5000 of the links"):
+        embedding_graph.near_duplicate_vectors(given)
