@@ -1,10 +1,15 @@
 """Hashed maximum-entropy language model with classes of words.
 
 The probability of a word is that of its class given the classes of the three words
-before it, times that of the word within its class. The first factor is a softmax over
-hashed n-gram and skip features, trained by gradient updates that Spark computes over
-the class contexts of all training texts. The second is the share of the word in its
-class, which is the maximum-entropy solution without context features.
+before it, times that of the word within its class given the two words before it. The
+first factor is a softmax over hashed n-gram and skip features of classes, trained by
+gradient updates that Spark computes over the class contexts of all training texts.
+
+The second is a softmax over hashed features of words: the word before, and the one
+before that with a word skipped. A class is split into small branches, so that a word
+takes a few softmaxes over at most ``BRANCHES`` choices and all probabilities still add
+up to one. Spark counts the features over all training texts, and one update of iterative
+scaling sets each weight by the logarithm of what was observed against what was expected.
 
 Frequent words have classes by the company they keep and by frequency; their number is
 bounded, so the model fits every task. All other words form one class, and their counts
@@ -22,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathlens.llm.language_id import holdout_remainder
-from pathlens.llm.tokens import mix, owners, portions, raw_texts, sums, texts_of, word_hashes
+from pathlens.llm.tokens import mix, owners, portions, raw_texts, sums, texts_in, texts_of, word_hashes
 from pathlens.session import checkpoint_dir
 
 END = np.uint64(0x656E64)
@@ -36,6 +41,12 @@ BUCKETS = 4096
 ROUNDS, RATE = 40, 0.25
 #: Tasks that share the work of an update.
 GRADIENTS = 6
+#: Within classes: choices of a softmax, levels of them and hashed contexts.
+BRANCHES, LEVELS, WORD_BUCKETS = 32, 4, 1 << 17
+#: Expected observations that are added to those of a context, so that rare ones say little.
+PRIOR = 10.0
+#: Contexts whose sums travel in one row, and choices that are worked on at once.
+ROW, PORTION = 64, 1 << 14
 
 
 def tokens_of(raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +87,20 @@ def _log_softmax(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Frequent words by hash: their counts, classes and log10 shares of their classes."""
+    """Frequent words by hash: their counts, classes and the branches that lead to them.
+
+    At each level a word is the choice ``branches`` of the node ``nodes``; -1 if there is
+    nothing to choose. ``prior`` holds the log share of each choice of a node, and
+    ``starts`` where the node's buckets begin, of which frequent nodes have more.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     classes: np.ndarray
-    shares: np.ndarray
+    nodes: np.ndarray
+    branches: np.ndarray
+    prior: np.ndarray
+    starts: np.ndarray
 
     def index(self, tokens: np.ndarray) -> np.ndarray:
         """Position of each token, or -1."""
@@ -105,13 +124,106 @@ def contexts_of(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return code
 
 
+def vocabulary_of(words: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> Vocabulary:
+    """Split each class into branches, words of like frequency side by side."""
+    order = np.lexsort((-counts, classes))
+    sizes = np.bincount(classes, minlength=CLASSES)
+    place = np.empty(len(words), np.int64)
+    place[order] = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    spans = BRANCHES ** np.arange(LEVELS - 1, -1, -1)
+    node = (np.arange(LEVELS) * CLASSES + classes[:, None]) * BRANCHES**LEVELS + place[:, None] // (spans * BRANCHES)
+    chosen = sizes[classes][:, None] > spans
+    codes, found = np.unique(node[chosen], return_inverse=True)
+    nodes = np.full(node.shape, -1)
+    nodes[chosen] = found
+    branches = place[:, None] // spans % BRANCHES
+    mass = np.zeros((len(codes), BRANCHES))
+    np.add.at(mass, (found, branches[chosen]), np.broadcast_to(counts[:, None], node.shape)[chosen])
+    with np.errstate(divide="ignore"):
+        prior = np.log(mass / mass.sum(1, keepdims=True))
+    width = 1 + ((WORD_BUCKETS - len(codes)) * mass.sum(1) / max(1, mass.sum())).astype(np.int64)
+    return Vocabulary(words, counts, classes, nodes, branches, prior.astype(np.float32), np.concatenate([[0], np.cumsum(width)]))
+
+
+def _choices(vocabulary: Vocabulary, tokens: np.ndarray, at: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Token, node, branch and the buckets of both features of every choice within classes, in portions."""
+    context = np.where(tokens == END, 0, at + 2).astype(np.uint64)
+    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    known, starts = np.flatnonzero(at >= 0), vocabulary.starts
+    for level in range(LEVELS):
+        picked = known[vocabulary.nodes[at[known], level] >= 0]
+        for start in range(0, len(picked), PORTION):
+            token = picked[start : start + PORTION]
+            node = vocabulary.nodes[at[token], level]
+            buckets = []
+            for back in (1, 2):
+                before = np.where(place[token] >= back, context[token - back], np.uint64(0))
+                hashed = mix(before + np.uint64(back << 32)) % (starts[node + 1] - starts[node]).astype(np.uint64)
+                buckets.append(starts[node] + hashed.astype(np.int64))
+            yield token, node, vocabulary.branches[at[token], level], np.stack(buckets)
+
+
+def _log_shares(vocabulary: Vocabulary, weights: np.ndarray, node: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Log probability of each branch of a node after the words before it."""
+    logits = vocabulary.prior[node] + weights[buckets[0]] + weights[buckets[1]]
+    logits -= logits.max(1, keepdims=True)
+    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+
+
+def within_classes(vocabulary: Vocabulary, weights: np.ndarray, tokens: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Log probability of each frequent word within its class; 0 for other tokens."""
+    out = np.zeros(len(tokens))
+    for token, node, branch, buckets in _choices(vocabulary, tokens, at, first):
+        out[token] += _log_shares(vocabulary, weights, node, buckets)[np.arange(len(token)), branch]
+    return out
+
+
+def _trained_words(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Weights (bucket, branch) after one scaling update over all training texts.
+
+    Both features are active in every choice, so each moves its weight by half of the
+    logarithm of what was observed against what the prior shares let expect.
+    """
+
+    def observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(WORD_BUCKETS * BRANCHES, np.float32)
+        for batch in batches:
+            for part in portions(texts_in(batch.column(0)), 4096, 1 << 21):
+                tokens, first = tokens_of(part)
+                for _, _, branch, buckets in _choices(vocabulary, tokens, vocabulary.index(tokens), first):
+                    np.add.at(seen, (buckets * BRANCHES + branch).ravel(), np.float32(1))
+        for row, own in enumerate(seen.reshape(-1, ROW * BRANCHES)):
+            if own.any():
+                yield pa.RecordBatch.from_pydict({"row": [row], "seen": [own.tobytes()]})
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, own in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[row] = total.get(row, 0.0) + np.frombuffer(own.as_buffer(), np.float32).astype(float)
+        for row, own in total.items():
+            yield pa.RecordBatch.from_pydict({"row": [row], "seen": [own.astype(np.float32).tobytes()]})
+
+    schema = "row long, seen binary"
+    rows = training.select("text").mapInArrow(observed, schema).repartition("row").mapInArrow(summed, schema).toArrow()
+    weights = np.zeros((WORD_BUCKETS, BRANCHES), np.float32)
+    for row, own in zip(rows.column("row").to_pylist(), rows.column("seen").to_pylist()):
+        weights[row * ROW : (row + 1) * ROW] = np.frombuffer(own, np.float32).reshape(ROW, BRANCHES)
+    for node, start in enumerate(vocabulary.starts[:-1]):
+        own = weights[start : vocabulary.starts[node + 1]]
+        share = np.exp(vocabulary.prior[node])
+        expected = own.sum(1, keepdims=True) * share
+        own[:] = np.log((own + PRIOR * share + (share == 0)) / (expected + PRIOR * share + (share == 0))) / 2
+    return weights
+
+
 def _vocabulary(training: DataFrame, counts: DataFrame) -> Vocabulary:
     top = counts.where((F.col("n") >= MIN_COUNT) & (F.col("code") != int(END))).orderBy(F.desc("n"), "code").limit(FREQUENT_WORDS).toArrow()
     words, n = top.column("code").to_numpy().view(np.uint64), top.column("n").to_numpy()
     seeds = words[:SEEDS]
     order = np.argsort(words)
     words, n = words[order], n[order]
-    plain = Vocabulary(words, n, np.zeros(len(words), int), np.zeros(len(words)))
+    plain = vocabulary_of(words, n, np.zeros(len(words), int))
 
     def by_company(tokens: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
         owner = owners(np.arange(len(tokens)), first)
@@ -133,7 +245,7 @@ def _vocabulary(training: DataFrame, counts: DataFrame) -> Vocabulary:
         own = own[np.argsort(-n[own], kind="stable")]
         mass = np.cumsum(n[own])
         classes[own] = g * BANDS + np.minimum(BANDS - 1, (mass - n[own]) * BANDS // max(1, mass[-1] if len(mass) else 1))
-    return Vocabulary(words, n, classes, np.log10(n / np.bincount(classes, weights=n, minlength=CLASSES)[classes]))
+    return vocabulary_of(words, n, classes)
 
 
 def _trained(training: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -183,7 +295,7 @@ def score_texts(documents: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
     counts = _mapped(training, lambda tokens, first: _tally(tokens), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).checkpoint()
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     vocabulary = _vocabulary(training, counts)
-    weights = _trained(training, vocabulary)
+    weights, word_weights = _trained(training, vocabulary), _trained_words(training, vocabulary)
     table = (_log_softmax(weights, np.arange(CLASSES**3)) / np.log(10)).astype(np.float32)
     ends = counts.where(F.col("code") == int(END)).agg(F.sum("n")).first()[0] or 0
     n_rare, v_rare = size["n"] - ends - int(vocabulary.counts.sum()), size["v"] - (ends > 0) - len(vocabulary.words)
@@ -198,7 +310,7 @@ def score_texts(documents: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
             classes = vocabulary.classes_of(tokens, at)
             frequent, end, rare = at >= 0, tokens == END, classes == RARE
             times = np.where(end, ends, np.where(frequent, vocabulary.counts[np.maximum(at, 0)] if len(vocabulary.words) else 0, 0))
-            within = np.where(frequent, vocabulary.shares[np.maximum(at, 0)] if len(vocabulary.words) else 0, np.where(rare, -rare_share, 0))
+            within = within_classes(vocabulary, word_weights, tokens, at, first) / np.log(10) - np.where(rare, rare_share, 0)
             model = within + table[contexts_of(classes, first), classes]
             out["n_tokens"].append(np.diff(first))
             out["known"].append(sums(times > 0, first))

@@ -145,6 +145,31 @@ def test_language_model_base_score(made_up):
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
 
 
+def test_words_of_a_class_depend_on_the_words_before():
+    rnd = np.random.default_rng(3)
+    words, counts = np.arange(10, 2510, dtype=np.uint64), rnd.integers(5, 900, 2500)
+    classes = np.where(np.arange(2500) < 3, np.arange(2500) // 2, 2)  # of two words, of one and of all others
+    known = maxent_lm.vocabulary_of(words, counts, classes)
+    weights = rnd.normal(size=(maxent_lm.WORD_BUCKETS, maxent_lm.BRANCHES)).astype(np.float32)
+    found = []
+    for before in ([], [11, 12], [12, 11], [5, 11]):  # the last one begins with a word outside the vocabulary
+        texts = np.array([[*before, w] for w in words], np.uint64)
+        tokens, first = texts.ravel(), np.arange(len(words) + 1) * texts.shape[1]
+        logs = maxent_lm.within_classes(known, weights, tokens, known.index(tokens), first)[first[1:] - 1]
+        assert np.bincount(classes, weights=np.exp(logs)) == pytest.approx([1, 1, 1], abs=1e-4)
+        found.append(logs)
+    assert all(abs(found[i] - found[k]).max() > 0.1 for i in range(4) for k in range(i))
+
+
+def test_word_order_is_learned(spark):
+    pairs = [("red", "car"), ("old", "tree"), ("wet", "dog"), ("big", "house")]
+    rnd = random.Random(2)
+    rows = [(i, " ".join(w for _ in range(60) for w in rnd.choice(pairs))) for i in range(200)]
+    rows += [(-1, "red car old tree wet dog big house"), (-2, "red tree old dog wet house big car")]
+    scores = {r.doc_id: r.score for r in maxent_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert scores[-1] > scores[-2] + 2
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [
         ("LICENSE", "Released under the MIT License."), ("a/b/COPYING", "All rights reserved."), ("a/x.txt", "text"), ("a/b/c/y.txt", None),
