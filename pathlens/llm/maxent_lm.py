@@ -163,18 +163,15 @@ def _choices(vocabulary: Vocabulary, tokens: np.ndarray, at: np.ndarray, first:
             yield token, node, vocabulary.branches[at[token], level], np.stack(buckets)
 
 
-def _log_shares(vocabulary: Vocabulary, weights: np.ndarray, node: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    """Log probability of each branch of a node after the words before it."""
-    logits = vocabulary.prior[node] + weights[buckets[0]] + weights[buckets[1]]
-    logits -= logits.max(1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
-
-
 def within_classes(vocabulary: Vocabulary, weights: np.ndarray, tokens: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Log probability of each frequent word within its class; 0 for other tokens."""
     out = np.zeros(len(tokens))
     for token, node, branch, buckets in _choices(vocabulary, tokens, at, first):
-        out[token] += _log_shares(vocabulary, weights, node, buckets)[np.arange(len(token)), branch]
+        logits = vocabulary.prior[node]  # never above 0 with the trained weights, so that exp can't overflow
+        logits += weights[buckets[0]]
+        logits += weights[buckets[1]]
+        out[token] += logits[np.arange(len(token)), branch]
+        out[token] -= np.log(np.exp(logits, out=logits).sum(1))
     return out
 
 
