@@ -170,6 +170,13 @@ def test_word_order_is_learned(spark):
     assert scores[-1] > scores[-2] + 2
 
 
+@pytest.mark.parametrize("texts", [[], [None, "", "one"]])
+def test_language_model_of_hardly_any_text(spark, texts):
+    rows = maxent_lm.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_tokens) for r in rows) == [(i, 2 if t else 1) for i, t in enumerate(texts)]
+    assert all(r.score <= 0 for r in rows)
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [
         ("LICENSE", "Released under the MIT License."), ("a/b/COPYING", "All rights reserved."), ("a/x.txt", "text"), ("a/b/c/y.txt", None),
