@@ -4,7 +4,8 @@ The distinct counts and quantiles use Spark's mergeable sketches
 (HyperLogLog and the Greenwald-Khanna summary behind ``percentile_approx``),
 which aggregate partially on every executor. The client sample keeps a fixed
 share of clients by a hash of ``client_id``, so all tables of a client stay
-together and reruns pick the same clients.
+together and reruns pick the same clients. The few clients with a large share of
+all hits are always in it: missed or multiplied, one would spoil the estimate.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pathlens.sources.readers import Inputs, union_hits
-from pathlens.spec import DEFAULT_SPEC, FunnelSpec
+from pathlens.spec import DEFAULT_SPEC, FLAG_COLS, PG_LABELS, FunnelSpec
 
 _SAMPLE_BUCKETS = 1_000_000
+#: Share of all hits from which a client is counted in full instead of sampled.
+HEAVY_SHARE = 0.001
 
 
 def approx_daily_distinct_visitors(cohort: DataFrame, log_buckets: int = 14) -> DataFrame:
@@ -54,14 +57,22 @@ def approx_median_balance_by_arm(cohort: DataFrame, accuracy: int = 10_000) -> D
     return out.select("variation", "clients", F.col("_q")[0].alias("median_bal"), F.col("_q")[1].alias("p90_bal"))
 
 
+def heaviest_clients(inputs: Inputs, share: float = HEAVY_SHARE) -> list[int]:
+    """Clients with at least ``share`` of all hits of known clients: never more than ``1 / share`` of them."""
+    hits = union_hits(inputs.hit_parts).where(F.col("client_id").isNotNull())
+    n = hits.select(F.count(F.lit(1))).scalar()
+    per_client = hits.groupBy("client_id").agg(F.count(F.lit(1)).alias("hits"))
+    return [r.client_id for r in per_client.where(F.col("hits") >= n * F.lit(share)).select("client_id").collect()]
+
+
 def client_sample_filter(fraction: float, seed: int = 17) -> Column:
     """True for a stable ``fraction`` of client ids (hash-bucketed)."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("client_id")), F.lit(_SAMPLE_BUCKETS))
     return F.col("client_id").isNotNull() & (bucket < F.lit(int(round(fraction * _SAMPLE_BUCKETS))))
 
 
-def sample_inputs(inputs: Inputs, fraction: float, seed: int = 17) -> Inputs:
-    keep = client_sample_filter(fraction, seed)
+def sample_inputs(inputs: Inputs, keep: Column) -> Inputs:
+    """The rows of all four inputs whose client ``keep`` holds for."""
     return Inputs(
         hits_pt1=inputs.hits_pt1.where(keep),
         hits_pt2=inputs.hits_pt2.where(keep),
@@ -70,18 +81,28 @@ def sample_inputs(inputs: Inputs, fraction: float, seed: int = 17) -> Inputs:
     )
 
 
-def scale_funnel(sampled_funnel: DataFrame, fraction: float) -> DataFrame:
-    """Scale the totals of a funnel computed on a client sample up to all clients."""
-    factor = F.lit(1.0 / fraction)
-    return sampled_funnel.select(
-        "variation",
-        "pg",
-        (F.col("sum_sessions") * factor).alias("est_sum_sessions"),
-        (F.col("sum_sessions_prior_step") * factor).alias("est_sum_sessions_prior_step"),
-        (F.col("sum_sessions_startpg") * factor).alias("est_sum_sessions_startpg"),
-        F.col("sum_sessions").alias("sampled_sessions"),
-        F.lit(fraction).alias("sample_fraction"),
+def estimated_funnel(flags: DataFrame, certain: Column, fraction: float) -> DataFrame:
+    """Period funnel of all clients, estimated from the visit-days of some.
+
+    Clients for whom ``certain`` holds are all there and count once; each other one
+    stands for ``1 / fraction`` clients. ``std_error`` is that of ``est_sum_sessions``,
+    from the spread between sampled clients.
+    """
+    totals = flags.groupBy("variation", "client_id").agg(*[F.sum(f).alias(f) for f in FLAG_COLS])
+    weight = F.when(certain, 1.0).otherwise(1.0 / fraction)
+    spread = F.when(certain, 0.0).otherwise((1.0 - fraction) / fraction**2)
+    arms = totals.groupBy("variation").agg(
+        *[F.struct(F.sum(weight * F.col(f)).alias("est"), F.sqrt(F.sum(spread * F.col(f) * F.col(f))).alias("error"), F.sum(f).alias("seen")).alias(f) for f in FLAG_COLS]
     )
+    steps = []
+    for i, (label, flag) in enumerate(zip(PG_LABELS, FLAG_COLS)):
+        steps.append(F.struct(
+            F.lit(label).alias("pg"), F.col(f"{flag}.est").alias("est_sum_sessions"), F.col(f"{flag}.error").alias("std_error"),
+            (F.col(f"{FLAG_COLS[i - 1]}.est") if i else F.lit(0.0)).alias("est_sum_sessions_prior_step"),
+            F.col(f"{FLAG_COLS[0]}.est").alias("est_sum_sessions_startpg"), F.col(f"{flag}.seen").alias("sampled_sessions"),
+        ))
+    rows = arms.select("variation", F.inline(F.array(*steps)))
+    return rows.where("sampled_sessions > 0").withColumn("sample_fraction", F.lit(fraction))
 
 
 # Poisson(1) cumulative probabilities P(W <= k), k = 0..19, for bootstrap weights.

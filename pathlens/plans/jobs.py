@@ -20,6 +20,7 @@ from pathlens.operators import (
     moves,
     outcomes,
     paths,
+    planning,
     quality,
     robustness,
     sessions,
@@ -294,9 +295,11 @@ def approx_median_balance_by_arm(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def funnel_on_client_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
-    sampled = approximate.sample_inputs(load_inputs(spark, data_dir), fraction)
+    inputs = load_inputs(spark, data_dir)
+    heavy = F.col("client_id").isin(approximate.heaviest_clients(inputs))
+    sampled = approximate.sample_inputs(inputs, heavy | approximate.client_sample_filter(fraction))
     flags = funnel.visit_step_flags(funnel.visit_step_counts(cohort.cohort_hits(sampled, with_rank=False)))
-    return approximate.scale_funnel(funnel.period_funnel(flags), fraction)
+    return approximate.estimated_funnel(flags, heavy, fraction)
 
 
 def completion_lift_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,3 +429,17 @@ def visit_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_journeys(spark: SparkSession, data_dir: str, client_id: int | None = None) -> DataFrame:
     return journeys.client_journeys(load_inputs(spark, data_dir), client_id=client_id)
+
+
+def repaired_hit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the repaired hits of both files as the table ``repaired_hit_log``."""
+    return write_table(ingest.repaired_hits(load_inputs(spark, data_dir)), "repaired_hit_log")
+
+
+def experiment_length_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.experiment_length_plan(_flags(spark, data_dir))
+
+
+def next_experiment_split(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Writes the clients' arms in the next experiment as the table ``next_experiment_split``."""
+    return write_table(planning.next_experiment_split(load_inputs(spark, data_dir), seed=seed), "next_experiment_split")

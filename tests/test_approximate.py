@@ -81,7 +81,18 @@ def test_client_sample_is_stable_and_scaled(spark, data_root):
     assert a == b
     full = {(r.variation, r.pg): r.sum_sessions for r in jobs.period_funnel(spark, d).collect()}
     for r in jobs.funnel_on_client_sample(spark, d, fraction=1.0).collect():
-        assert r.est_sum_sessions == full[(r.variation, r.pg)]
+        assert r.est_sum_sessions == full[(r.variation, r.pg)] and r.std_error == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_client_sample_is_near_the_truth(spark, data_root, folder):
+    d = str(data_root / folder)
+    full = {(r.variation, r.pg): r.sum_sessions for r in jobs.period_funnel(spark, d).collect()}
+    sampled = jobs.funnel_on_client_sample(spark, d).collect()
+    assert {(r.variation, r.pg) for r in sampled} == full.keys()
+    for r in sampled:
+        assert 0 < r.std_error < 0.2 * r.est_sum_sessions
+        assert abs(r.est_sum_sessions - full[r.variation, r.pg]) < 2.5 * r.std_error
 
 
 def test_bootstrap_interval_brackets_lift(spark, data_root):
