@@ -19,6 +19,7 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -44,12 +45,15 @@ class Pieces:
     merges: bool
     dummy_prefix: bool
     longest: int
+    #: Score of a character without a piece in unigram models.
+    unknown: float
     _known: dict[str, list[int]] = field(default_factory=dict)
     _pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
     _trees: dict[str, tuple[list[Node], list[Node]] | None] = field(default_factory=dict)
+    _bytes: pa.Array | None = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_known": {}, "_pairs": {}, "_trees": {}}
+        return self.__dict__ | {"_known": {}, "_pairs": {}, "_trees": {}, "_bytes": None}
 
     def _edges(self, piece: str) -> tuple[list[Node], list[Node]] | None:
         """Nodes along the left and the right edge of the piece's merge tree, from the character up.
@@ -102,7 +106,7 @@ class Pieces:
 
     def _best_last(self, word: str, end: int, last: list[str], best: list[float]) -> str:
         """Last piece of the unigram segmentation of ``word[:end]`` with the best score, which is noted."""
-        found, score = word[end - 1], best[end - 1] + min(s for s, _ in self.scores.values()) - 10
+        found, score = word[end - 1], best[end - 1] + self.unknown
         for start in range(max(0, end - self.longest), end):
             known = self.scores.get(word[start:end])
             if known and best[start] + known[0] > score:
@@ -154,12 +158,17 @@ class Pieces:
         self.learn(new)
         return [np.fromiter(chain.from_iterable(map(self._known.__getitem__, words)), np.int32) for words in split]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids; bytes that form no character become replacement characters."""
-        found = [self.by_id[i] for i in ids]
-        raw = b"".join(bytes([x]) if isinstance(x, int) else (x or "").encode() for x in found)
-        text = raw.decode("utf-8", "replace").replace(MARK, " ")
-        return text[1:] if self.dummy_prefix and text.startswith(" ") else text
+    def decode(self, ids: pa.Array) -> list[str]:
+        """The texts of lists of ids; bytes that form no character become replacement characters."""
+        if self._bytes is None:
+            self._bytes = pa.array([bytes([x]) if isinstance(x, int) else (x or "").encode() for x in self.by_id], pa.large_binary())
+        found = self._bytes.take(ids.flatten())  # its pieces lie side by side, as they do in the texts
+        _, starts, data = found.buffers()
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))])
+        cuts = np.frombuffer(starts, np.int64, len(found) + 1)[ends].tolist() if len(found) else [0] * len(ends)
+        raw = memoryview(data or b"")
+        texts = [str(raw[a:b], "utf-8", "replace").replace(MARK, " ") for a, b in zip(cuts, cuts[1:])]
+        return [t[1:] if self.dummy_prefix and t.startswith(" ") else t for t in texts]
 
 
 def read_pieces(path: str) -> Pieces:
@@ -174,7 +183,7 @@ def read_pieces(path: str) -> Pieces:
     if any(re.search(f"[^{MARK}]{MARK}", p) for p in scores):
         raise ValueError("a piece spans the start of a word")
     by_id = [p.piece if p.type == kind.NORMAL else int(p.piece[3:5], 16) if p.type == kind.BYTE else None for p in model.pieces]
-    return Pieces(scores, by_id, by_id.index(0), model.trainer_spec.model_type == TrainerSpec.BPE, normal.add_dummy_prefix, max(map(len, scores)))
+    return Pieces(scores, by_id, by_id.index(0), model.trainer_spec.model_type == TrainerSpec.BPE, normal.add_dummy_prefix, max(map(len, scores)), min(scores.values())[0] - 10)
 
 
 def encoded(pieces: Pieces, text: str | Column = "text") -> Column:
@@ -194,12 +203,17 @@ def decoded(pieces: Pieces, ids: str | Column = "ids") -> Column:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([pieces.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in column], pa.string())
+        given = column.fill_null(pa.scalar([], column.type))
+        return pa.array([t for at in range(0, len(given), 64) for t in pieces.decode(given.slice(at, 64))], pa.string())
 
     return decode(ids)
 
 
 def encode_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:
-    """Ids of every document: doc_id, ``n_tokens`` and ``ids``."""
-    found = documents.select("doc_id", encoded(pieces).alias("ids"))
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Ids of every document: doc_id, ``n_tokens``, ``ids`` and ``restored``.
+
+    ``restored`` tells whether the ids decode to the text, which only a text that holds
+    the word mark itself fails. A null text counts as empty.
+    """
+    found = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), encoded(pieces).alias("ids"))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", (decoded(pieces) == F.col("text")).alias("restored"))

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -168,6 +169,34 @@ def test_list_entries_hold_for_their_time(spark, day, blocked):
     assert not any(n in found._jdf.queryExecution().toString() for n in ("Python", "Arrow", "Pandas"))
 
 
+def test_captures_of_hot_hosts_equal_brute_force(spark):
+    rnd = random.Random(7)
+    day = lambda: dt.datetime(2024, 1, rnd.randrange(1, 29))
+    domains = ["a.example", "x.a.example", "b.example", "c.example", "example"]
+    changes = {(rnd.choice("pq"), rnd.choice(domains[:4]), day()): rnd.random() < 0.6 for _ in range(40)}
+    hosts = ["x.a.example", "y.x.a.example", "b.example", "c.example", "none.org", None]
+    captures = [(i // 2, f"http://{h}/" if h else "no url", day() if i % 9 else None) for i in range(3000) for h in [rnd.choice(hosts[:1] * 6 + hosts)]]
+
+    def entry(url, at):
+        host = url[7:-1]
+        own = []
+        for category, domain in {c[:2] for c in changes} if at else ():
+            past = [(t, on) for (c, d, t), on in changes.items() if (c, d) == (category, domain) and t <= at]
+            if past and max(past)[1] and (host == domain or host.endswith("." + domain)):
+                own.append((-len(domain), category, domain))
+        return min(own)[1:] if own else (None, None)
+
+    found = url_filters.filter_captures(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp").selectExpr("*", "1 AS host", "2 AS share"),
+        spark.createDataFrame([(*c, on) for c, on in changes.items()], "category string, domain string, changed_at timestamp, listed boolean"),
+    ).collect()
+    want = Counter((*c, *entry(c[1], c[2])) for c in captures)
+    assert Counter((r.page_id, r.url, r.fetched_at, r.category, r.domain) for r in found) == want
+    assert all(r.blocked == (r.domain is not None) for r in found)
+    empty = spark.createDataFrame([], "page_id long, url string, fetched_at timestamp")
+    assert url_filters.filter_captures(empty, spark.createDataFrame([], "category string, domain string, changed_at timestamp, listed boolean")).count() == 0
+
+
 def test_too_low_a_recall_is_an_error(spark, monkeypatch):
     given = spark.createDataFrame([(i, "a", [1.0, i / 100]) for i in range(30)], "vec_id long, label string, embedding array<double>")
     monkeypatch.setattr(embedding_graph, "recall", lambda *_: 0.5)

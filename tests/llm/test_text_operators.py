@@ -8,8 +8,10 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
 from pathlens.llm import language_id, license_scan, maxent_lm, packing, quality_rules, sentence_pieces
@@ -125,9 +127,39 @@ def test_pieces_equal_the_library():
     path = os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model"
     ours, given, rnd = sentence_pieces.read_pieces(path), sentencepiece.SentencePieceProcessor(model_file=path), random.Random(1)
     texts = [t or "" for t in TEXTS if len(t or "") < 99_999] + ["".join(rnd.choices("aabe the  inér\n.一😀X", k=rnd.randrange(60))) for _ in range(1000)]
-    for text, ids in zip(texts, ours.encode(texts)):
-        assert list(ids) == given.encode(text)
-        assert ours.decode(ids) == text
+    encoded = ours.encode(texts)
+    assert [list(ids) for ids in encoded] == given.encode(texts)
+    assert ours.decode(pa.array(encoded)) == texts
+
+
+def test_documents_are_encoded_and_restored(made_up):
+    path = os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model"
+    pieces, given = sentence_pieces.read_pieces(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    short = made_up.where("text IS NULL OR length(text) < 99999")
+    marked = short.limit(1).selectExpr("-1L AS doc_id", "'a ▁ b' AS text", *short.columns[2:])
+    texts = {r.doc_id: r.text for r in short.union(marked).collect()}
+    found = sentence_pieces.encode_documents(short.union(marked), pieces).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        assert r.ids == given.encode(texts[r.doc_id] or "") and r.n_tokens == len(r.ids)
+        assert r.restored == (r.doc_id != -1)
+    assert sentence_pieces.encode_documents(made_up.limit(0), pieces).count() == 0
+
+
+def test_unigram_pieces_equal_the_library(tmp_path):
+    rnd, model = random.Random(8), ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = TrainerSpec.UNIGRAM, True
+    model.normalizer_spec.name, model.normalizer_spec.remove_extra_whitespaces = "identity", False
+    kind = ModelProto.SentencePiece
+    words = {"▁", *"abcd", *("".join(rnd.choices("abcd", k=rnd.randrange(2, 5))) for _ in range(60)), *("▁" + "".join(rnd.choices("abcd", k=rnd.randrange(1, 4))) for _ in range(30))}
+    special = [("<unk>", kind.UNKNOWN), ("<s>", kind.CONTROL), ("</s>", kind.CONTROL), *((f"<0x{b:02X}>", kind.BYTE) for b in range(256))]
+    for piece, its in [*special, *((w, kind.NORMAL) for w in sorted(words))]:
+        model.pieces.add(piece=piece, score=-rnd.uniform(1, 12) if its == kind.NORMAL else 0, type=its)
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    ours, given = sentence_pieces.read_pieces(str(path)), sentencepiece.SentencePieceProcessor(model_file=str(path))
+    texts = ["".join(rnd.choices("aabbccdd  xé", k=rnd.randrange(40))) for _ in range(500)]
+    assert [list(ids) for ids in ours.encode(texts)] == given.encode(texts)
 
 
 def test_language_model_base_score(made_up):
