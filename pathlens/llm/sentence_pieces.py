@@ -187,13 +187,18 @@ def read_pieces(path: str) -> Pieces:
 
 
 def encoded(pieces: Pieces, text: str | Column = "text") -> Column:
-    """Ids of whole texts; a null text has none."""
+    """``ids`` of whole texts, and whether they were ``restored`` from them; a null text counts as empty."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, restored boolean")
     def encode(column: pa.Array) -> pa.Array:
-        ids = [x for part in portions(raw_texts(column), 4096, 1 << 22) for x in pieces.encode([t.decode() for t in part])]
-        bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+        found, restored = [pa.array([], pa.list_(pa.int32()))], []
+        for part in portions(raw_texts(column), 4096, 1 << 22):
+            texts = [t.decode() for t in part]
+            ids = pieces.encode(texts)
+            bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+            found.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([*ids, np.empty(0, np.int32)]))))
+            restored.extend(a == b for a, b in zip(texts, pieces.decode(found[-1])))
+        return pa.StructArray.from_arrays([pa.concat_arrays(found), pa.array(restored, pa.bool_())], ["ids", "restored"])
 
     return encode(text)
 
@@ -215,5 +220,5 @@ def encode_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:
     ``restored`` tells whether the ids decode to the text, which only a text that holds
     the word mark itself fails. A null text counts as empty.
     """
-    found = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), encoded(pieces).alias("ids"))
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", (decoded(pieces) == F.col("text")).alias("restored"))
+    found = documents.select("doc_id", encoded(pieces).alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.ids", "found.restored")

@@ -138,11 +138,12 @@ def test_documents_are_encoded_and_restored(made_up):
     short = made_up.where("text IS NULL OR length(text) < 99999")
     marked = short.limit(1).selectExpr("-1L AS doc_id", "'a ▁ b' AS text", *short.columns[2:])
     texts = {r.doc_id: r.text for r in short.union(marked).collect()}
-    found = sentence_pieces.encode_documents(short.union(marked), pieces).collect()
+    encoded = sentence_pieces.encode_documents(short.union(marked), pieces)
+    found = encoded.withColumn("decoded", sentence_pieces.decoded(pieces)).collect()
     assert len(found) == len(texts)
     for r in found:
         assert r.ids == given.encode(texts[r.doc_id] or "") and r.n_tokens == len(r.ids)
-        assert r.restored == (r.doc_id != -1)
+        assert r.restored == (r.doc_id != -1) and r.decoded == (texts[r.doc_id] or "").replace("▁", " ")
     assert sentence_pieces.encode_documents(made_up.limit(0), pieces).count() == 0
 
 
