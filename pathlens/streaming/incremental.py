@@ -117,7 +117,7 @@ def upsert_daily_funnel(
         .distinct()
     )
     day_hits = read_store(spark, store).join(touched, "hit_date", "left_semi").select(*HIT_COLUMNS)
-    enriched = cohort_ops.attach_dimensions(day_hits, split, profiles).withColumn("dte", F.to_date("date_time"))
+    enriched = cohort_ops.attach_dimensions(day_hits, split, profiles)
     flags = funnel.visit_step_flags(funnel.visit_step_counts(enriched.where(cohort_ops.in_cohort(spec)), spec))
     rows = funnel.daily_funnel(flags).withColumn("version", F.lit(version))
     rows.write.mode("append").partitionBy("version").parquet(f"{funnel_table.rstrip('/')}/rows")

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from pathlens.plans import jobs
 
 
@@ -61,12 +63,16 @@ def test_hot_client_is_split_where_dimensions_are_too_large_to_broadcast(spark,
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     }.items():
         large.conf.set(key, value)
     for job in (jobs.visit_step_counts, jobs.cohort_hits):
         split = job(large, d)
-        rows = split.collect()
-        assert "SortMergeJoin(skew=true)" in plan_of(split), job.__name__
-        assert Counter(rows) == Counter(job(spark, d).collect())
+        tasks = split.select("*", F.spark_partition_id().alias("task")).collect()
+        assert "SortMergeJoin" in plan_of(split), job.__name__
+        hot, _ = Counter(r.client_id for r in tasks).most_common(1)[0]
+        dealt = Counter(r.task for r in tasks if r.client_id == hot)
+        assert len(dealt) > 16 and max(dealt.values()) < sum(dealt.values()) / 4, job.__name__
+        assert Counter(r[:-1] for r in tasks) == Counter(map(tuple, job(spark, d).collect()))
