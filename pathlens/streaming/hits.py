@@ -8,6 +8,8 @@ rather than expired.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,15 +23,22 @@ from pathlens.spec import DEFAULT_SPEC, FunnelSpec
 from pathlens.streaming.locations import checkpoint_path, table_path
 
 HIT_FILES_GLOB = "web_hits_pt*.parquet"
+#: Micro-batches into which the files of a folder are dealt.
+BACKLOG_BATCHES = 2
 
 
-def hit_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The hit files of ``data_dir`` as a stream, one file per micro-batch by default."""
-    return (
-        spark.readStream.schema(HIT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(f"{data_dir.rstrip('/')}/{HIT_FILES_GLOB}")
-    )
+def hit_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The hit files of ``data_dir`` as a stream.
+
+    Each micro-batch reads the dimensions and the whole state again. By default the
+    files are therefore dealt into at most ``BACKLOG_BATCHES`` micro-batches, so that
+    a backlog of many files costs no more passes than one of a few.
+    """
+    files = f"{data_dir.rstrip('/')}/{HIT_FILES_GLOB}"
+    if files_per_trigger is None:
+        waiting = len(spark.read.schema(HIT_SCHEMA).parquet(files).inputFiles())
+        files_per_trigger = max(1, math.ceil(waiting / BACKLOG_BATCHES))
+    return spark.readStream.schema(HIT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(files)
 
 
 def _run(writer) -> None:
@@ -75,7 +84,7 @@ def _cohort_stream(spark: SparkSession, data_dir: str, spec: FunnelSpec) -> Data
     hits = hit_stream(spark, data_dir).where(
         cohort_ops.in_period("date_time", spec.period_start, spec.period_end)
     )
-    enriched = cohort_ops.attach_dimensions(hits, static.split, static.profiles).withColumn("dte", F.to_date("date_time"))
+    enriched = cohort_ops.attach_dimensions(hits, static.split, static.profiles)
     return enriched.where(cohort_ops.in_cohort(spec))
 
 

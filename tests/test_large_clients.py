@@ -55,6 +55,24 @@ def test_phases_count_every_visit_day_of_a_busy_client(busy):
     assert found == {"before": (5, 5), "during": (25, 25), "after": (0, 0)}
 
 
+def _hit_folder(spark, path: str, files: int) -> str:
+    inputs = golden_inputs(spark)
+    for name, part in (("web_hits_pt1", inputs.hits_pt1), ("web_hits_pt2", inputs.hits_pt2)):
+        part.repartition(files).write.parquet(f"{path}/{name}.parquet")
+    inputs.split.write.parquet(f"{path}/experiment_split.parquet")
+    inputs.profiles.write.parquet(f"{path}/client_profiles.parquet")
+    return path
+
+
+def test_completed_visits_of_many_files_take_few_passes(spark, scratch_dir):
+    out = hits_stream.stream_completed_visits(spark, _hit_folder(spark, f"{scratch_dir}/in", 5))
+    assert versions.commits(spark, out).count() == hits_stream.BACKLOG_BATCHES
+    rows = hits_stream.read_latest(spark, out, "variation string, dte date, confirmed_visits bigint").collect()
+    assert sorted((r.variation, str(r.dte), r.confirmed_visits) for r in rows) == [
+        ("Control", "2017-03-15", 2), ("Test", "2017-03-15", 1), ("Test", "2017-03-16", 3),
+    ]
+
+
 class Joined(Exception):
     """Ends a job at its join with the dimensions."""
 
