@@ -73,6 +73,13 @@ def test_completed_visits_of_many_files_take_few_passes(spark, scratch_dir):
     ]
 
 
+def test_streamed_funnel_of_many_files_takes_few_passes(spark, scratch_dir):
+    out = hits_stream.stream_period_funnel(spark, _hit_folder(spark, f"{scratch_dir}/in", 5))
+    assert versions.commits(spark, out).count() == hits_stream.BACKLOG_BATCHES
+    rows = hits_stream.read_latest(spark, out, "variation string, pg string, sum_sessions bigint").orderBy("variation", "pg").collect()
+    assert [r.sum_sessions for r in rows] == [5, 3, 2, 2, 2, 4, 4, 3, 3, 3]
+
+
 class Joined(Exception):
     """Ends a job at its join with the dimensions."""
 
