@@ -18,6 +18,7 @@ STEPS = ("start", "step_1", "step_2", "step_3", "confirm")
 #: Jobs that join whole hits to the dimensions.
 JOBS = (
     "lift_by_phase",
+    "client_day_funnel",
 )
 
 
@@ -50,6 +51,13 @@ def test_hits_of_a_busy_client_are_dealt_over_tasks(busy):
     assert _tasks(hits) > 1
 
 
+def test_visit_days_of_a_busy_client_are_dealt_over_tasks(busy):
+    flags = funnel.visit_step_flags(funnel.visit_step_counts(cohort.cohort_hits(busy, with_rank=False)))
+    assert flags.where("client_id = 1").count() == 25
+    assert _tasks(flags) > 1
+    assert _tasks(funnel.client_day_funnel(flags)) > 1
+
+
 def test_phases_count_every_visit_day_of_a_busy_client(busy):
     found = {r.phase: (r.n_test, r.x_test) for r in outcomes.lift_by_phase(busy).collect()}
     assert found == {"before": (5, 5), "during": (25, 25), "after": (0, 0)}
