@@ -88,6 +88,13 @@ def test_streamed_funnel_of_many_files_takes_few_passes(spark, scratch_dir):
     assert [r.sum_sessions for r in rows] == [5, 3, 2, 2, 2, 4, 4, 3, 3, 3]
 
 
+def test_ranks_of_an_hour_share_a_task(spark):
+    rows = [(1, "d", "v", "start", datetime(2017, 3, 15, 9, minute)) for minute in range(40)]
+    ranked = rank_by_time(spark.createDataFrame(rows, HIT_SCHEMA), "visit_id", "date_time", "r")
+    assert sorted(r.r for r in ranked.collect()) == list(range(1, 41))
+    assert _tasks(ranked) == 1
+
+
 class Joined(Exception):
     """Ends a job at its join with the dimensions."""
 
@@ -104,3 +111,10 @@ def test_job_joins_dimensions_by_client_and_day(spark, data_root, monkeypatch, j
         getattr(jobs, job)(spark, str(data_root / "sf0.001"))
     plan = found.value.args[0]._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(client_id#\d+L, dte#\d+, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_readout_stores_shared_steps_once(spark, data_root):
+    d = str(data_root / "sf0.001")
+    jobs.experiment_readout_job(spark, d).collect()
+    assert spark.table("readout_flags").count() == jobs.visit_step_flags(spark, d).count()
+    assert spark.table("readout_paths").count() == paths.path_prefixes(spark.table("spark_catalog.default.cohort_hits")).count()
