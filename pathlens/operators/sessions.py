@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathlens.functions.columns import seconds_between
@@ -13,44 +13,47 @@ from pathlens.sources.readers import Inputs, union_hits
 def inferred_sessions(inputs: Inputs, gap_s: int = 1800) -> DataFrame:
     """Per visitor, a new session starts at the first hit and after any gap over ``gap_s``.
 
-    Sessions are numbered on the distinct times of each visitor with the
-    minute-bucketed neighbour and running-sum steps, so a visitor with a huge
-    share of hits (a shared device, a robot) is still spread over many tasks.
+    Hits are shuffled once, by visitor and day, and cut into the bursts of each day, so
+    a visitor with a huge share of hits (a shared device, a robot) is still spread over
+    many tasks. Only the bursts then take the minute-bucketed neighbour and running-sum
+    steps, which join those that go on past midnight and number the sessions.
     """
     hits = union_hits(inputs.hit_parts).where(F.col("visitor_id").isNotNull() & F.col("date_time").isNotNull())
-    times = hits.groupBy("visitor_id", "date_time").agg(F.count(F.lit(1)).alias("_n"))
-    linked = with_neighbours(times, ["visitor_id"], "date_time", [], previous="prev", following=None)
-    starts = linked.select(
-        "visitor_id",
-        "date_time",
-        "_n",
-        F.when(F.col("prev").isNull() | (seconds_between(F.col("prev.time"), F.col("date_time")) > gap_s), F.lit(1))
-        .otherwise(F.lit(0))
-        .alias("_new"),
-    )
-    numbered = with_running_sum(starts, ["visitor_id"], "date_time", "_new", "session_nbr")
-    sessions = numbered.groupBy("visitor_id", "session_nbr").agg(
-        F.min("date_time").alias("session_start"), F.max("date_time").alias("session_end"), F.sum("_n").alias("hits")
-    )
+    day = ["visitor_id", "_day"]
+    dated = hits.select("visitor_id", F.to_date("date_time").alias("_day"), "date_time", "visit_id").repartition(*day)
+    in_day = Window.partitionBy(*day).orderBy("date_time")
+    starts = dated.withColumn("_new", _starts(F.lag("date_time").over(in_day), F.col("date_time"), gap_s))
+    # Hits of one time are peers in the running sum, so they share a burst.
     visits = (
-        hits.where(F.col("visit_id").isNotNull())
-        .select("visitor_id", "date_time", "visit_id")
-        .distinct()
-        .join(numbered.select("visitor_id", "date_time", "session_nbr"), ["visitor_id", "date_time"])
-        .groupBy("visitor_id", "session_nbr")
-        .agg(F.count_distinct("visit_id").alias("given_visits"))
+        starts.withColumn("_burst", F.sum("_new").over(in_day))
+        .groupBy(*day, "_burst", "visit_id")
+        .agg(F.min("date_time").alias("_first"), F.max("date_time").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    )
+    bursts = visits.groupBy(*day, "_burst").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    linked = with_neighbours(bursts, ["visitor_id"], "_first", ["_last"], previous="prev", following=None)
+    opened = linked.select(*day, "_burst", "_first", _starts(F.col("prev._last"), F.col("_first"), gap_s).alias("_new"))
+    numbered = (
+        with_running_sum(opened, ["visitor_id"], "_first", "_new", "session_nbr")
+        .groupBy(*day)
+        .agg(F.map_from_entries(F.collect_list(F.struct("_burst", "session_nbr"))).alias("_sessions"))
     )
-    out = sessions.join(visits, ["visitor_id", "session_nbr"], "left")
-    return out.select(
-        "visitor_id",
-        F.col("session_nbr").cast("int"),
-        "session_start",
-        "session_end",
-        F.col("hits").cast("bigint"),
-        F.coalesce("given_visits", F.lit(0)).alias("given_visits"),
+    return (
+        visits.join(numbered, day)
+        .groupBy("visitor_id", F.col("_sessions")[F.col("_burst")].cast("int").alias("session_nbr"))
+        .agg(
+            F.min("_first").alias("session_start"),
+            F.max("_last").alias("session_end"),
+            F.sum("_n").alias("hits"),
+            F.count_distinct("visit_id").alias("given_visits"),
+        )
     )
 
 
+def _starts(before: Column, time: Column, gap_s: int) -> Column:
+    """1 where a session starts at ``time``, given the time before it, else 0."""
+    return F.when(before.isNull() | (seconds_between(before, time) > gap_s), 1).otherwise(0)
+
+
 INFERRED_SESSIONS_SQL = """
 WITH h AS (SELECT * FROM (SELECT * FROM web_hits_pt1 UNION ALL SELECT * FROM web_hits_pt2)
            WHERE visitor_id IS NOT NULL AND date_time IS NOT NULL),

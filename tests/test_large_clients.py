@@ -88,6 +88,21 @@ def test_streamed_funnel_of_many_files_takes_few_passes(spark, scratch_dir):
     assert [r.sum_sessions for r in rows] == [5, 3, 2, 2, 2, 4, 4, 3, 3, 3]
 
 
+def test_sessions_go_on_past_midnight(spark):
+    at = lambda *t: datetime(2017, 3, *t)
+    rows = [
+        (1, "d1", "a", "start", at(15, 23, 50)), (1, "d1", "a", "step_1", at(16, 0, 10)), (1, "d1", "b", "start", at(16, 0, 10)),
+        (1, "d1", None, "start", at(16, 0, 41)), (1, "d1", "a", "start", at(16, 0, 41)),
+    ]
+    inputs = golden_inputs(spark, visits={"z": (2, "d2", "2017-03-15 10:00:00", [("start", 0)], 1)}, extra_hits=rows)
+    found = sessions.inferred_sessions(inputs)
+    assert sorted(tuple(r) for r in found.where("visitor_id = 'd1'").collect()) == [
+        ("d1", 1, at(15, 23, 50), at(16, 0, 10), 3, 2), ("d1", 2, at(16, 0, 41), at(16, 0, 41), 2, 1),
+    ]
+    # Whole hits move by visitor and day only, never again by their exact time.
+    assert "date_time" not in "".join(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line)
+
+
 def test_ranks_of_an_hour_share_a_task(spark):
     rows = [(1, "d", "v", "start", datetime(2017, 3, 15, 9, minute)) for minute in range(40)]
     ranked = rank_by_time(spark.createDataFrame(rows, HIT_SCHEMA), "visit_id", "date_time", "r")
