@@ -19,6 +19,7 @@ STEPS = ("start", "step_1", "step_2", "step_3", "confirm")
 JOBS = (
     "lift_by_phase",
     "client_day_funnel",
+    "funnel_by_segment",
 )
 
 
