@@ -20,6 +20,7 @@ JOBS = (
     "lift_by_phase",
     "client_day_funnel",
     "funnel_by_segment",
+    "completion_propensity_model",
 )
 
 
