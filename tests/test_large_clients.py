@@ -21,6 +21,7 @@ JOBS = (
     "client_day_funnel",
     "funnel_by_segment",
     "completion_propensity_model",
+    "segment_uplift_model",
 )
 
 
