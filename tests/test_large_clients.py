@@ -22,6 +22,7 @@ JOBS = (
     "funnel_by_segment",
     "completion_propensity_model",
     "segment_uplift_model",
+    "experiment_length_plan",
 )
 
 
