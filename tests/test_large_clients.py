@@ -23,6 +23,7 @@ JOBS = (
     "completion_propensity_model",
     "segment_uplift_model",
     "experiment_length_plan",
+    "funnel_on_client_sample",
 )
 
 
