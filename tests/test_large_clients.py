@@ -24,6 +24,7 @@ JOBS = (
     "segment_uplift_model",
     "experiment_length_plan",
     "funnel_on_client_sample",
+    "completion_rate_test",
 )
 
 
