@@ -25,6 +25,7 @@ JOBS = (
     "experiment_length_plan",
     "funnel_on_client_sample",
     "completion_rate_test",
+    "cumulative_daily_test",
 )
 
 
