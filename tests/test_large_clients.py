@@ -26,6 +26,7 @@ JOBS = (
     "funnel_on_client_sample",
     "completion_rate_test",
     "cumulative_daily_test",
+    "daily_completion_rate",
 )
 
 
