@@ -27,6 +27,7 @@ JOBS = (
     "completion_rate_test",
     "cumulative_daily_test",
     "daily_completion_rate",
+    "daily_funnel",
 )
 
 
