@@ -28,6 +28,7 @@ JOBS = (
     "cumulative_daily_test",
     "daily_completion_rate",
     "daily_funnel",
+    "funnel_by_tenure_band",
 )
 
 
