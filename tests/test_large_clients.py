@@ -29,6 +29,7 @@ JOBS = (
     "daily_completion_rate",
     "daily_funnel",
     "funnel_by_tenure_band",
+    "funnel_conversion_rates",
 )
 
 
