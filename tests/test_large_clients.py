@@ -30,6 +30,7 @@ JOBS = (
     "daily_funnel",
     "funnel_by_tenure_band",
     "funnel_conversion_rates",
+    "period_funnel",
 )
 
 
