@@ -31,6 +31,7 @@ JOBS = (
     "funnel_by_tenure_band",
     "funnel_conversion_rates",
     "period_funnel",
+    "period_funnel_normalized_labels",
 )
 
 
