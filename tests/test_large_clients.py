@@ -32,6 +32,7 @@ JOBS = (
     "funnel_conversion_rates",
     "period_funnel",
     "period_funnel_normalized_labels",
+    "weekly_completion_trend",
 )
 
 
