@@ -33,6 +33,7 @@ JOBS = (
     "period_funnel",
     "period_funnel_normalized_labels",
     "weekly_completion_trend",
+    "funnel_first_vs_return_days",
 )
 
 
