@@ -34,6 +34,7 @@ JOBS = (
     "period_funnel_normalized_labels",
     "weekly_completion_trend",
     "funnel_first_vs_return_days",
+    "visit_step_flags",
 )
 
 
