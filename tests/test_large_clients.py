@@ -104,6 +104,22 @@ def test_streamed_funnel_of_many_files_takes_few_passes(spark, scratch_dir):
     assert [r.sum_sessions for r in rows] == [5, 3, 2, 2, 2, 4, 4, 3, 3, 3]
 
 
+def test_streams_go_on_with_new_files_only(spark, scratch_dir):
+    folder = _hit_folder(spark, f"{scratch_dir}/in", 5)
+    out = hits_stream.stream_period_funnel(spark, folder)
+    hits_stream.stream_hit_ingest(spark, folder)
+    # Made-up later hits: the same visits under new ids.
+    later = golden_inputs(spark).hits_pt1.withColumn("visit_id", F.concat("visit_id", F.lit("-later")))
+    later.coalesce(1).write.mode("append").parquet(f"{folder}/web_hits_pt1.parquet")
+    assert hits_stream.stream_period_funnel(spark, folder) == out
+    assert versions.commits(spark, out).count() == hits_stream.BACKLOG_BATCHES + 1
+    streamed = hits_stream.read_latest(spark, out, "variation string, pg string, sum_sessions bigint")
+    batch = funnel.period_funnel(jobs.visit_step_flags(spark, folder)).select(*streamed.columns)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    landed = jobs.streaming_hit_ingest(spark, folder)
+    assert landed.count() == spark.read.parquet(f"{folder}/web_hits_pt*.parquet").count()
+
+
 def test_sessions_go_on_past_midnight(spark):
     at = lambda *t: datetime(2017, 3, *t)
     rows = [
