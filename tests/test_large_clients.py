@@ -165,3 +165,5 @@ def test_readout_stores_shared_steps_once(spark, data_root):
     jobs.experiment_readout_job(spark, d).collect()
     assert spark.table("readout_flags").count() == jobs.visit_step_flags(spark, d).count()
     assert spark.table("readout_paths").count() == paths.path_prefixes(spark.table("spark_catalog.default.cohort_hits")).count()
+    # Other tests publish a view of this name and expect no table behind it.
+    spark.sql("DROP TABLE spark_catalog.default.cohort_hits")
