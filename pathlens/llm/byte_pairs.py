@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,11 @@ from pyspark.sql import functions as F
 from pathlens.llm.byte_bpe import PATTERN
 
 #: Matches whose ids a worker remembers, and matches that are looked up at a time.
-REMEMBERED, MATCHES_AT_ONCE = 400_000, 1 << 18
-#: Longest match, in bytes, that is merged together with others.
-SHORT_PIECE = 64
+REMEMBERED, MATCHES_AT_ONCE = 800_000, 1 << 18
+#: Longest match, in bytes, that is merged together with others, and how many are at a time: their trees fit a processor's cache.
+SHORT_PIECE, PIECES_AT_ONCE = 64, 1 << 12
+#: From this length on the matches of a text are found one by one, not listed.
+LONG_TEXT = 1 << 20
 #: From this length on positions are kept in compact arrays, which are slower.
 LONG_PIECE = 1 << 12
 NO_PAIR = (1 << 63) - 1
@@ -99,6 +102,7 @@ class PairRanks:
         order = np.argsort(keys)
         self.keys, self.ranks = np.append(keys[order], NO_PAIR), np.append(np.fromiter(found.values(), np.int64, len(found))[order], 0)
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self.of_bytes = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)])
 
     def find(self, left: np.ndarray, right: np.ndarray, start: np.ndarray) -> np.ndarray:
         """Tree entries of pairs at ``start``; a token of -1 has no pair."""
@@ -107,29 +111,28 @@ class PairRanks:
         return np.where((self.keys[at] == key) & (right >= 0), self.ranks[at] << 32 | start, NO_PAIR)
 
 
-def merge_short_pieces(pieces: list[bytes], pairs: PairRanks) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of many matches, and how many each has: as ``merge_pairs``, with one tree per match and a merge in each per pass."""
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    width = 1 << int(lengths.max() - 1).bit_length()
-    raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
+def merge_short_pieces(raw: np.ndarray, lengths: np.ndarray, pairs: PairRanks) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of many matches, and how many each has: as ``merge_pairs``, with one tree per match and a merge in each per pass.
+
+    ``raw`` has a row of bytes per match, as many as a power of two; those from its length on don't count.
+    """
+    width = raw.shape[1]
     # Positions count through all matches; each has two spare ones behind it, which hold no token.
     span = width + 2
-    inside = np.arange(span) < lengths[:, None]
-    token = np.full((len(pieces), span), -1, np.int64)
-    token[:, :width] = pairs.bytes[raw]
-    token[~inside] = -1
+    token = np.full((len(raw), span), -1, np.int64)
+    token[:, :width] = np.where(np.arange(width) < lengths[:, None], pairs.bytes[raw], -1)
     token = token.ravel()
     place = np.arange(len(token))
     end, before = np.minimum(place + 1, len(token) - 1), np.maximum(place - 1, 0)
 
-    tree = np.full((len(pieces), 2 * width), NO_PAIR, np.int64)
-    starts = np.flatnonzero(token >= 0)
-    row, column = np.divmod(starts, span)
-    tree[row, width + column] = pairs.find(token[starts], token[starts + 1], column)
+    tree = np.full((len(raw), 2 * width), NO_PAIR, np.int64)
+    column = np.arange(width - 1)
+    rank = pairs.of_bytes[raw[:, :-1].astype(np.int64) << 8 | raw[:, 1:]]
+    tree[:, width:-1] = np.where((rank >= 0) & (column + 1 < lengths[:, None]), rank << 32 | column, NO_PAIR)
     for node in range(width - 1, 0, -1):
         np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1], out=tree[:, node])
     tree = tree.ravel()
-    rows = np.arange(len(pieces))
+    rows = np.arange(len(raw))
     while True:
         best = tree[rows * 2 * width + 1]
         rows, best = rows[best != NO_PAIR], best[best != NO_PAIR]
@@ -177,17 +180,26 @@ class BytePairs:
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of whole texts without special tokens, one after the other, and where each text's begin."""
         vocabulary = _vocabulary(self.content, self.pattern)
-        matches = chain.from_iterable(chain(map(regex.Match.group, vocabulary.split.finditer(text, concurrent=False)), (None,)) for text in texts)
+        matches = chain.from_iterable(chain(vocabulary.matches(text), (None,)) for text in texts)
         parts = [np.empty(0, np.int32)]
-        while some := list(islice(matches, MATCHES_AT_ONCE)):
-            parts.append(vocabulary.look_up(some))
+        for match in matches:
+            parts.append(vocabulary.look_up(chain((match,), islice(matches, MATCHES_AT_ONCE))))
         found = np.concatenate(parts)
         ends = np.flatnonzero(found == END)
         return found[found != END], np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of ids; ids in the middle of a character give parts of it."""
-        return b"".join(map(_vocabulary(self.content, self.pattern).tokens.__getitem__, ids.tolist()))
+        return self.decode_all(pa.array(ids), np.array([0, len(ids)]))[0].as_py()
+
+    def decode_all(self, ids: pa.Array, bounds: np.ndarray) -> pa.Array:
+        """The bytes of the ids between each two neighbouring bounds."""
+        tokens = _vocabulary(self.content, self.pattern).tokens.take(ids)
+        if tokens.null_count:
+            raise ValueError("the vocabulary lacks some of the ids")
+        _, ends, data = tokens.buffers()
+        ends = np.frombuffer(ends, np.int64, len(tokens) + 1)
+        return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(ends[bounds]), data])
 
 
 class _Vocabulary:
@@ -195,47 +207,61 @@ class _Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
         if any(bytes([b]) not in self.ranks for b in range(256)):
             raise ValueError("the vocabulary lacks single bytes, so some texts have no ids")
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array(map({rank: token for token, rank in self.ranks.items()}.get, range(max(self.ranks.values()) + 1)), pa.large_binary())
         self.pairs, self.split = PairRanks(self.ranks), regex.compile(pattern)
+        # Matches that are a token as a whole are known from the start, and that None ends a text.
+        texts = {token.decode(errors="replace"): rank for token, rank in self.ranks.items()}
+        whole = {None: END} | {text: rank for text, rank in texts.items() if self.ranks.get(text.encode()) == rank}
+        self.first_ids, self.first = np.fromiter(whole.values(), np.int32, len(whole)), dict(zip(whole, count()))
         self._forget()
 
+    def matches(self, text: str) -> Iterable[str]:
+        if len(text) < LONG_TEXT and not self.split.groups:
+            return self.split.findall(text, concurrent=False)
+        return map(regex.Match.group, self.split.finditer(text, concurrent=False))
+
     def _forget(self) -> None:
-        """Remember nothing but that None ends a text."""
-        self.known: dict[str | None, int] = {None: 0}
-        self.ids, self.bounds = np.array([END], np.int32), np.array([0, 1])
+        """Numbers matches as they come, anew; ``starts`` and ``counts`` say where in ``ids`` those of each are."""
+        self.known: defaultdict[str | None, int] = defaultdict(count(len(self.first)).__next__, self.first)
+        self.ids, self.starts, self.counts = self.first_ids, np.arange(len(self.first)), np.ones(len(self.first), np.int64)
 
-    def look_up(self, matches: list[str | None]) -> np.ndarray:
+    def look_up(self, matches: Iterable[str | None]) -> np.ndarray:
         """The ids of matches, one after the other."""
-        self._learn(set(matches))
-        which = np.fromiter(map(self.known.__getitem__, matches), np.int64, len(matches))
-        start = self.bounds[which]
-        count = self.bounds[which + 1] - start
-        shift = start - np.cumsum(count) + count
-        return self.ids[np.repeat(shift, count) + np.arange(count.sum())]
-
-    def _learn(self, matches: set[str | None]) -> None:
-        new = matches - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self._forget()
-            new = matches - {None}
-        by_width: dict[int, tuple[list[str], list[bytes]]] = {}
-        for match in new:
-            piece = match.encode()
-            width = 0 if piece in self.ranks else max(8, 1 << (len(piece) - 1).bit_length())
-            names, pieces = by_width.setdefault(min(width, 2 * SHORT_PIECE), ([], []))
-            names.append(match)
-            pieces.append(piece)
-        ids, bounds = [self.ids], [self.bounds]
-        for width, (names, pieces) in by_width.items():
-            if 0 < width <= SHORT_PIECE:
-                found, counts = merge_short_pieces(pieces, self.pairs)
-            else:
-                merged = [merge_pairs(piece, self.ranks) for piece in pieces]
-                found, counts = np.fromiter(chain.from_iterable(merged), np.int32), np.fromiter(map(len, merged), np.int64, len(merged))
-            self.known.update(zip(names, range(len(self.known), len(self.known) + len(names))))
+        which = np.fromiter(map(self.known.__getitem__, matches), np.int64)
+        if new := len(self.known) - len(self.starts):
+            self._learn(list(islice(reversed(self.known), new))[::-1])
+        counts = self.counts[which]
+        shift = self.starts[which] - np.cumsum(counts) + counts
+        return self.ids[np.repeat(shift, counts) + np.arange(counts.sum())]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode the matches numbered last."""
+        pieces = pa.array(new, pa.large_binary())
+        bounds, raw = np.frombuffer(pieces.buffers()[1], np.int64, len(new) + 1), np.frombuffer(pieces.buffers()[2] or b"", np.uint8)
+        lengths = np.diff(bounds)
+        starts, counts = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
+        ids, size = [self.ids], len(self.ids)
+
+        def add(which: np.ndarray, found: np.ndarray, of_each: np.ndarray) -> None:
+            nonlocal size
+            starts[which], counts[which] = size + np.cumsum(of_each) - of_each, of_each
             ids.append(found.astype(np.int32))
-            bounds.append(bounds[-1][-1] + np.cumsum(counts))
-        self.ids, self.bounds = np.concatenate(ids), np.concatenate(bounds)
+            size += len(found)
+
+        shorter, width = 0, 8
+        while width <= SHORT_PIECE:
+            group = np.flatnonzero((lengths > shorter) & (lengths <= width))
+            for at in range(0, len(group), PIECES_AT_ONCE):
+                some = group[at : at + PIECES_AT_ONCE]
+                places = np.minimum(bounds[some][:, None] + np.arange(width), len(raw) - 1)
+                add(some, *merge_short_pieces(raw[places], lengths[some], self.pairs))
+            shorter, width = width, 2 * width
+        for i in np.flatnonzero(lengths > SHORT_PIECE):
+            found = np.array(merge_pairs(pieces[i].as_py(), self.ranks))
+            add(np.array([i]), found, np.array([len(found)]))
+        self.ids, self.starts, self.counts = np.concatenate(ids), np.append(self.starts, starts), np.append(self.counts, counts)
 
 
 @lru_cache(maxsize=2)
@@ -259,7 +285,8 @@ def decoded(pairs: BytePairs, ids: str | Column = "ids") -> Column:
 
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([pairs.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else b"" for x in column], pa.binary())
+        sizes = column.value_lengths().fill_null(0).to_numpy()
+        return pairs.decode_all(column.flatten(), np.concatenate([[0], np.cumsum(sizes)])).cast(pa.binary())
 
     return decode(ids)
 

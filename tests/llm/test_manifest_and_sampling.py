@@ -6,9 +6,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -119,6 +121,40 @@ def test_a_run_of_a_million_spaces_is_encoded(vocabulary):
     assert pairs.decode(pairs.encode([text])[0]) == text.encode()
 
 
+def test_memory_for_merging_does_not_grow_with_the_number_of_new_words(vocabulary):
+    pairs, library = vocabulary
+    rnd = random.Random(3)
+    text = " ".join("".join(rnd.choices("aeinorstß", k=12)) for _ in range(100_000))
+    pairs.encode(["warm up"])
+    tracemalloc.start()
+    ids, _ = pairs.encode([text])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.tolist() == library.encode_ordinary(text)
+    assert most < 80e6
+
+
+def test_ids_stay_right_when_matches_are_forgotten_or_found_one_by_one(vocabulary, monkeypatch):
+    pairs, library = vocabulary
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 10)
+    monkeypatch.setattr(byte_pairs, "MATCHES_AT_ONCE", 7)
+    monkeypatch.setattr(byte_pairs, "LONG_TEXT", 40)
+    rnd = random.Random(4)
+    texts = ["".join(rnd.choices("abcé  \n'sß你7", k=rnd.randrange(80))) for _ in range(50)] + ["", "x" * 500]
+    ids, bounds = pairs.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == library.encode_ordinary_batch(texts)
+
+
+def test_ids_decode_alone_and_missing_ones_are_refused(spark, vocabulary):
+    pairs, _ = vocabulary
+    rows = spark.createDataFrame([(0, [0, 1]), (1, None), (2, []), (3, [2])], "doc_id int, ids array<int>")
+    single = [pairs.decode(np.array([i])) for i in range(3)]
+    found = {r.doc_id: bytes(r.decoded) for r in rows.select("doc_id", byte_pairs.decoded(pairs).alias("decoded")).collect()}
+    assert found == {0: single[0] + single[1], 1: b"", 2: b"", 3: single[2]}
+    with pytest.raises(IndexError):
+        pairs.decode(np.array([10_000_000]))
+
+
 def plain_features(text, max_words):
     lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
