@@ -56,6 +56,22 @@ def ngram_counts(raw: list[bytes]) -> np.ndarray:
     return out
 
 
+def packed(values: np.ndarray) -> list[bytes]:
+    """Each row as one bit per number, set where it isn't 0, and then those numbers as 16-bit floats."""
+    return [np.packbits(row > 0).tobytes() + row[row > 0].astype(np.float16).tobytes() for row in values]
+
+
+def unpacked(rows: list[bytes]) -> np.ndarray:
+    out = np.zeros((len(rows), DIMENSIONS), np.float32)
+    for values, row in zip(out, rows):
+        values[_places(row)] = np.frombuffer(row, np.float16, offset=DIMENSIONS // 8)
+    return out
+
+
+def _places(row: bytes) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(row, np.uint8, DIMENSIONS // 8)).astype(bool)
+
+
 def length_classes(counts: np.ndarray) -> np.ndarray:
     """Class of each text's length, by its distinct n-grams, so that repeating words lengthens nothing; -1 under about eight letters."""
     return np.clip(np.floor(np.log2(np.count_nonzero(counts, axis=1) / 24 + 1e-9)), -1, LENGTHS - 1).astype(int)
@@ -96,6 +112,50 @@ def _clusters(x: np.ndarray, k: int, seed: int = 7) -> np.ndarray:
         centres = _unit(np.vstack([x[own == c].sum(0) if (own == c).any() else centres[c] for c in range(len(centres))]))
 
 
+def learn(sample: pa.Table, centroids: int) -> pa.RecordBatch | None:
+    """The weights (under a null language), then every language's centroids with their limits; None without any n-gram.
+
+    ``sample`` has a row for each text: its key ``k``, language ``l``, whether it is
+    ``fitted``, and ``x``, the logarithms of its counts as ``packed`` writes them. They stay
+    packed but for the fitted texts of one language, or a few others, at a time.
+    """
+    sample = sample.take(np.argsort(sample.column("k").to_numpy(), kind="stable"))
+    texts: dict[tuple[str, bool], list[bytes]] = {}
+    for name, fitted, x in zip(*(sample.column(c).to_pylist() for c in ("l", "fitted", "x"))):
+        texts.setdefault((name, fitted), []).append(x)
+    languages = sorted({name for name, _ in texts})
+
+    seen_in, n_fitted = np.zeros(DIMENSIONS, int), 0
+    for own in (texts.get((name, True), []) for name in languages):
+        n_fitted += len(own)
+        for x in own:
+            seen_in += _places(x)
+    idf = (np.log((1 + n_fitted) / (1 + seen_in)) + 1).astype(np.float32)
+
+    rows, seen = [], []
+    for name in languages:
+        own = [x for x in texts.get((name, True), []) if len(x) > DIMENSIONS // 8]
+        vectors = np.empty((len(own), DIMENSIONS), np.float32)
+        for start in range(0, len(own), 64):
+            vectors[start : start + 64] = _unit(unpacked(own[start : start + 64]) * idf)
+        rows += [(name, c) for c in _clusters(vectors, centroids)] if len(own) else []
+    if not rows:
+        return None
+    centres, owners = np.array([c for _, c in rows]), np.array([name for name, _ in rows])
+    for name in languages:
+        for part in portions(texts.get((name, False), []), 64):
+            other = unpacked(part)
+            cosines = _unit(other * idf) @ centres.T
+            nearest = cosines.argmax(1)
+            seen.append(np.array([cosines.max(1), nearest, length_classes(other)])[:, owners[nearest] == name])
+    limits = rejection_limits(*np.concatenate([np.empty((3, 0)), *seen], axis=1), len(rows))
+    return pa.RecordBatch.from_pydict({
+        "l": pa.array([None, *owners.tolist()], pa.string()),
+        "x": [v.astype(np.float32).tobytes() for v in (idf, *centres)],
+        "limits": [[], *limits.tolist()],
+    })
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
@@ -140,39 +200,14 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
 
     @F.arrow_udf("binary")
     def counted(column: pa.Array) -> pa.Array:
-        out = [row.astype(np.float16).tobytes() for part in portions(texts_in(column), 64) for row in np.log1p(ngram_counts(part))]
+        out = [x for part in portions(texts_in(column), 64) for x in packed(np.log1p(ngram_counts(part)))]
         return pa.array(out, pa.binary())
 
     def clustered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The weights (under a null language), then every language's centroids with their limits."""
         found = [b for b in batches if len(b)]
-        if not found:
-            return
-        sample = pa.Table.from_batches(found)
-        order = np.argsort(sample.column("k").to_numpy(), kind="stable")
-        names, fitted = np.array(sample.column("l").to_pylist())[order], np.array(sample.column("fitted").to_pylist())[order]
-        x = np.array([np.frombuffer(v.as_py(), np.float16) for v in sample.column("x")])[order]
-        idf = (np.log((1 + fitted.sum()) / (1 + np.count_nonzero(x[fitted], axis=0))) + 1).astype(np.float32)
-        rows, seen = [], []
-        for name in languages:  # one at a time, as full numbers take twice the room
-            own = _unit(x[(names == name) & fitted].astype(np.float32) * idf)
-            own = own[own.any(1)]
-            rows += [(name, c) for c in _clusters(own, centroids)] if len(own) else []
-        if not rows:
-            return
-        centres, owners = np.array([c for _, c in rows]), np.array([name for name, _ in rows])
-        for name in languages:
-            other = x[(names == name) & ~fitted]
-            cosines = _unit(other.astype(np.float32) * idf) @ centres.T
-            nearest = cosines.argmax(1)
-            right = owners[nearest] == name
-            seen.append(np.array([cosines.max(1), nearest, length_classes(other)])[:, right])
-        limits = rejection_limits(*np.concatenate(seen, axis=1), len(rows))
-        yield pa.RecordBatch.from_pydict({
-            "l": pa.array([None, *[name for name, _ in rows]], pa.string()),
-            "x": [v.astype(np.float32).tobytes() for v in (idf, *[c for _, c in rows])],
-            "limits": [[], *limits.tolist()],
-        })
+        learned = learn(pa.Table.from_batches(found), centroids) if found else None
+        if learned:
+            yield learned
 
     # The sample is bounded, so one task fits it; only centroids reach Spark's driver.
     fitted = F.pmod(F.xxhash64("k", F.lit("fitted")), F.lit(4)) > 0

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
@@ -93,6 +94,23 @@ def test_language_without_labels(made_up):
     assert {r.lang_pred for r in language_id.predict_languages(made_up.where("doc_id < 5")).collect()} == {"und"}
 
 
+def test_language_fit_takes_less_than_half_its_sample_unpacked():
+    rnd, names = np.random.default_rng(6), [f"l{i:02d}" for i in range(12)]
+    x = []
+    for i in range(400 * len(names)):  # each language has n-grams of its own
+        row = np.zeros((1, language_id.DIMENSIONS), np.float32)
+        row[0, 600 * (i % len(names)) + rnd.integers(0, 600, 400)] = np.log1p(rnd.integers(1, 9, 400))
+        x += language_id.packed(row)
+        assert i or (language_id.unpacked(x) == row.astype(np.float16)).all()
+    sample = pa.table({"k": range(len(x)), "l": names * 400, "fitted": [i // len(names) % 4 > 0 for i in range(len(x))], "x": x})
+    tracemalloc.start()
+    found = language_id.learn(sample, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.column("l").to_pylist() == [None, *[name for name in names for _ in range(4)]]
+    assert peak < np.zeros((len(x), language_id.DIMENSIONS), np.float16).nbytes / 2
+
+
 def test_packing_restores_every_token(made_up):
     path = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
     given, encoder = Tokenizer.from_file(path), ByteBpe.read(path)
